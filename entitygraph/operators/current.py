@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from entitygraph.sources.entities import ITEM, enwiki_title
+
 LOWEST = -(1 << 63)
 
 
@@ -76,3 +78,20 @@ def apply_feed(dump: DataFrame, feed: DataFrame) -> DataFrame:
         F.when(from_feed, F.lit(None).cast("bigint")).otherwise(F.col("line_id")).alias("line_id"),
         F.when(from_feed, F.col("entity")).otherwise(F.col("d_entity")).alias("entity"),
     )
+
+
+def current_items(current: DataFrame, weighted: DataFrame, site: str = "enwiki") -> DataFrame:
+    """Current items joined to weighted page lines by exact English-wiki title.
+
+    One row per pair: id, lastrevid, wid, title, weight (the page's).
+    Deleted items and superseded revisions give none; repeated page lines
+    multiply rows.
+    """
+    keys = (
+        current.filter(F.col("type") == ITEM)
+        .select("id", "lastrevid", enwiki_title(F.col("entity"), site).alias("title"))
+        .filter(F.col("title").isNotNull())
+    )
+    return weighted.select("wid", "title", "weight").join(keys, "title").select(
+        "id", "lastrevid", "wid", "title", "weight"
+    )

@@ -28,6 +28,7 @@ from entitygraph.sources import entities as SE
 from entitygraph.sources import feed as SF
 from entitygraph.sources import pages as SP
 from entitygraph.sources import tables as T
+from entitygraph.streaming import current_table as CT
 from entitygraph.streaming import feed_stream as FS
 
 
@@ -39,7 +40,8 @@ def _entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SE.read_entities(T.read_entity_lines(spark, tables_dir))
 
 
-def _ranked(spark: SparkSession, tables_dir: str, tolerance: float = R.DEFAULT_TOLERANCE) -> B.RankedPages:
+def ranked_pages(spark: SparkSession, tables_dir: str, tolerance: float = R.DEFAULT_TOLERANCE) -> B.RankedPages:
+    """Staged pages, their delta PageRank and every readable line weighted."""
     scratch = new_scratch_dir(spark, "rank")
     pages = B.stage_pages(T.read_page_lines(spark, tables_dir), scratch)
     return B.rank_staged_pages(pages, tolerance, scratch)
@@ -52,9 +54,15 @@ def _edges(pages: DataFrame) -> DataFrame:
 # ---- page dump -------------------------------------------------------------
 
 
-def validate_page_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status of every page-dump line; unreadable ones go to a quarantine table."""
-    return SP.validate_page_dump(T.read_page_lines(spark, tables_dir))
+def validate_page_dump(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Status of every page-dump line; unreadable ones go to a quarantine table.
+
+    The quarantine table (line_id, dump_file, status, text) is written to
+    `quarantine`, or to a fresh scratch folder.
+    """
+    lines = T.read_page_lines(spark, tables_dir)
+    SP.unreadable_page_lines(lines).write.parquet(quarantine or new_scratch_dir(spark, "page-quarantine"))
+    return SP.validate_page_dump(lines)
 
 
 def scan_page_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,30 +115,36 @@ def approx_top_link_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delta PageRank weight of every link-graph vertex."""
-    return _ranked(spark, tables_dir).pagerank.weights.select("wid", "weight")
+    return ranked_pages(spark, tables_dir).pagerank.weights.select("wid", "weight")
 
 
 def pagerank_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-round counts and total of the delta PageRank."""
-    return _ranked(spark, tables_dir).pagerank.rounds
+    return ranked_pages(spark, tables_dir).pagerank.rounds
 
 
 def rank_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every readable page line with its weight (0.15 outside the graph)."""
-    return _ranked(spark, tables_dir).weighted
+    return ranked_pages(spark, tables_dir).weighted
 
 
 def top_pages_by_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hundred heaviest pages."""
-    return R.top_pages_by_weight(_ranked(spark, tables_dir).weighted, 100)
+    return R.top_pages_by_weight(ranked_pages(spark, tables_dir).weighted, 100)
 
 
 # ---- entity dump -----------------------------------------------------------
 
 
-def validate_entity_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status of every entity-dump line; broken ones go to a quarantine table."""
-    return SE.validate_entity_dump(T.read_entity_lines(spark, tables_dir))
+def validate_entity_dump(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Status of every entity-dump line; broken ones go to a quarantine table.
+
+    The quarantine table (line_id, dump_file, text) is written to
+    `quarantine`, or to a fresh scratch folder.
+    """
+    lines = T.read_entity_lines(spark, tables_dir)
+    SE.broken_entity_lines(lines).write.parquet(quarantine or new_scratch_dir(spark, "entity-quarantine"))
+    return SE.validate_entity_dump(lines)
 
 
 def scan_entity_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,7 +221,7 @@ def pages_without_item(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merged_item_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each merged item's wid, title and weight come from."""
     keyed = E.keyed_items(_entities(spark, tables_dir))
-    return I.merged_item_fields(_ranked(spark, tables_dir).weighted, keyed)
+    return I.merged_item_fields(ranked_pages(spark, tables_dir).weighted, keyed)
 
 
 # ---- exports and the whole build -------------------------------------------
@@ -247,7 +261,7 @@ def export_relationships(spark: SparkSession, tables_dir: str, brokers: str | No
 def export_items(spark: SparkSession, tables_dir: str, brokers: str | None = None) -> DataFrame:
     """Weighted items, written as JSON lines and sent to topic items."""
     scratch = new_scratch_dir(spark, "export-items")
-    ranked = _ranked(spark, tables_dir)
+    ranked = ranked_pages(spark, tables_dir)
     entities = B.stage_entities(T.read_entity_lines(spark, tables_dir), scratch)
     rows = I.item_records(ranked.weighted, E.keyed_items(entities))
     staged = f"{scratch}/rows"
@@ -282,35 +296,45 @@ def publish_to_topics(spark: SparkSession, tables_dir: str, brokers: str | None
 # ---- change feed -----------------------------------------------------------
 
 
-def validate_entity_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status, copies, key match and lateness of every distinct feed message."""
-    return SF.validate_entity_feed(T.read_entity_feed(spark, tables_dir))
+def validate_entity_feed(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Status, copies, key match and lateness of every distinct feed message.
 
+    Messages whose value is not valid JSON are written to a quarantine table
+    at `quarantine`, or in a fresh scratch folder.
+    """
+    messages = T.read_entity_feed(spark, tables_dir)
+    SF.broken_messages(messages).write.parquet(quarantine or new_scratch_dir(spark, "feed-quarantine"))
+    return SF.validate_entity_feed(messages)
 
-def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def current_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current revision of every entity, with the entity record."""
     dump = C.dump_heads(_entities(spark, tables_dir))
     feed = C.feed_heads(SF.parse_messages(SF.distinct_messages(T.read_entity_feed(spark, tables_dir))))
     return C.apply_feed(dump, feed)
 
 
-def apply_entity_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current revision of every entity after the feed is applied to the dump."""
-    return _current(spark, tables_dir).select("id", "type", "lastrevid", "origin", "line_id")
+def apply_entity_feed(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """The current revision of every entity after the feed is applied to the dump.
+
+    The feed is read as a stream and merged by id into a current-entities
+    table at `table` (or a fresh scratch folder); running again with the
+    same table resumes from the last committed offsets.
+    """
+    run = table or new_scratch_dir(spark, "current-entities")
+    CT.start_table(C.dump_heads(_entities(spark, tables_dir)), f"{run}/table")
+    CT.run_upsert(FS.read_feed_stream(spark, tables_dir), f"{run}/table", f"{run}/checkpoint", f"{run}/quarantine")
+    return CT.current_view(spark, f"{run}/table").select("id", "type", "lastrevid", "origin", "line_id")
 
 
 def current_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Relationships of the current revision of every item."""
-    return E.extract_relationships(_current(spark, tables_dir))
+    return E.extract_relationships(current_entities(spark, tables_dir))
 
 
 def current_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current items joined to weighted pages by English-wiki title."""
-    current = E.select_items(_current(spark, tables_dir))
-    keys = current.select(
-        "id", "lastrevid", SE.enwiki_title(F.col("entity")).alias("title")
-    ).filter(F.col("title").isNotNull())
-    weighted = _ranked(spark, tables_dir).weighted.select("wid", "title", "weight")
-    return weighted.join(keys, "title").select("id", "lastrevid", "wid", "title", "weight")
+    return C.current_items(current_entities(spark, tables_dir), ranked_pages(spark, tables_dir).weighted)
 
 
 def stream_feed_relationships(spark: SparkSession, tables_dir: str, brokers: str | None = None) -> DataFrame:
