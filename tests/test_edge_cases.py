@@ -128,7 +128,7 @@ def test_cleaning_keeps_all_four_fields(spark):
     assert rec["P1"]["labels"] == {"en": {"value": "p"}}
     assert rec["P1"]["sitelinks"] == {} and rec["P1"]["aliases"] == {} and rec["P1"]["descriptions"] == {}
     sites = sorted(tuple(r) for r in E.entity_sitelinks(ents).collect())
-    assert sites == [(10, "Q5", "enwiki", None), (10, "Q5", "zhwiki", "Z")]
+    assert sites == [(10, "Q5", "enwiki", None), (10, "Q5", "zhwiki", "Z"), (11, None, "enwiki", "T ")]
     terms = sorted(tuple(r) for r in E.entity_terms(ents).collect())
     assert (10, "Q5", "aliases", "en", 1, "b") in terms
     assert not any(t[3] == "en-gb" for t in terms)

@@ -147,7 +147,7 @@ def test_small_graphs(spark, pairs, rounds, expected):
 
 def test_tolerance_above_reset_gives_one(spark):
     pr = R.pagerank(edges(spark, [(1, 2), (2, 3), (3, 1), (1, 3)]), 0.2)
-    assert {r.weight for r in pr.weights.collect()} == {pytest.approx(1.0)}
+    assert [r.weight for r in pr.weights.collect()] == pytest.approx([1.0, 1.0, 1.0])
     assert pr.round_count == 1
 
 
