@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ sketches: 2% is four
-# standard deviations, so an estimate misses it far less than once in 100 runs.
-SIZE_ESTIMATE_RSD = 0.005
+# Log2 of the HLL sketch's bucket count: about 0.4% relative standard error,
+# so the 2% bound is some five standard deviations away.
+SIZE_SKETCH_LG_K = 16
 
 
 def relationship_property_counts(rels: DataFrame) -> DataFrame:
@@ -52,9 +52,13 @@ def dangling_relationships(rels: DataFrame, entity_ids: DataFrame) -> DataFrame:
 
 
 def approx_distinct(df: DataFrame, column: str, measure: str) -> DataFrame:
-    """One row (measure, estimate) with a HyperLogLog++ distinct count."""
+    """One row (measure, estimate) with an HLL sketch distinct count.
+
+    Each task builds a compact sketch (exact while its set is small) and the
+    sketches are merged; the values themselves are never shuffled.
+    """
     return df.agg(
-        F.approx_count_distinct(column, SIZE_ESTIMATE_RSD).cast("double").alias("estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg(column, SIZE_SKETCH_LG_K)).cast("double").alias("estimate")
     ).select(F.lit(measure).alias("measure"), "estimate")
 
 

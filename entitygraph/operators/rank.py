@@ -41,13 +41,20 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from entitygraph.session import new_scratch_dir, shuffle_partitions
+from entitygraph.session import new_scratch_dir, session_conf, shuffle_partitions
 
 RESET = 0.15
 DAMPING = 1.0 - RESET
 DEFAULT_TOLERANCE = 0.01
 OUTSIDE_GRAPH_WEIGHT = 0.15
 
+# The round plans have a fixed shape (forwarding deltas joined to cached
+# edges, then one aggregation) and each round's input is a written table
+# whose size the planner reads, so static planning chooses the same joins
+# without the per-stage re-planning of adaptive execution, which dominates
+# the cost of a round on small graphs.
+LOOP_CONF = {"spark.sql.adaptive.enabled": "false"}
+
 
 @dataclass
 class PageRankResult:
@@ -162,6 +169,44 @@ def pagerank_from_multiplicity(
         F.lit(RESET).alias("delta"),
         ((F.lit(RESET) > tolerance) & (F.col("out_links") > 0)).alias("fwd"),
     )
+    with session_conf(spark, LOOP_CONF):
+        round_no, total_raw = _iterate(
+            spark, d0, cold_edges, hot_edges, hot, rounds_path, tolerance, max_rounds
+        )
+
+    cold_edges.unpersist()
+    if hot_edges is not None:
+        hot_edges.unpersist()
+
+    rounds = spark.read.parquet(rounds_path)
+    scale = n_vertices / total_raw if total_raw > 0 else 0.0
+    weights = rounds.groupBy("wid").agg((F.sum("delta") * F.lit(scale)).alias("weight"))
+    weights.write.mode("errorifexists").parquet(f"{folder}/weights")
+    report = rounds.groupBy(F.col("round_no").cast("int").alias("round_no")).agg(
+        F.count(F.when(F.col("delta") > 0, 1)).alias("nonzero"),
+        F.count(F.when(F.col("fwd"), 1)).alias("forwarding"),
+        F.sum("delta").alias("delta_sum"),
+    )
+    return PageRankResult(
+        weights=spark.read.parquet(f"{folder}/weights"),
+        rounds=report,
+        vertex_count=n_vertices,
+        round_count=round_no + 1,
+        folder=folder,
+    )
+
+
+def _iterate(
+    spark: SparkSession,
+    d0: DataFrame,
+    cold_edges: DataFrame,
+    hot_edges: DataFrame | None,
+    hot: DataFrame,
+    rounds_path: str,
+    tolerance: float,
+    max_rounds: int | None,
+) -> tuple[int, float]:
+    """Run the rounds; returns the last round number and the total of all deltas."""
     stats = _write_round(d0, f"{rounds_path}/round_no=0", tolerance, "pagerank_round_0")
     round_no = 0
     total_raw = float(stats["delta_sum"])
@@ -188,27 +233,7 @@ def pagerank_from_multiplicity(
         stats = _write_round(nxt, f"{rounds_path}/round_no={round_no}", tolerance, f"pagerank_round_{round_no}")
         total_raw += float(stats["delta_sum"])
         forwarding = int(stats["forwarding"])
-
-    cold_edges.unpersist()
-    if hot_edges is not None:
-        hot_edges.unpersist()
-
-    rounds = spark.read.parquet(rounds_path)
-    scale = n_vertices / total_raw if total_raw > 0 else 0.0
-    weights = rounds.groupBy("wid").agg((F.sum("delta") * F.lit(scale)).alias("weight"))
-    weights.write.mode("errorifexists").parquet(f"{folder}/weights")
-    report = rounds.groupBy(F.col("round_no").cast("int").alias("round_no")).agg(
-        F.count(F.when(F.col("delta") > 0, 1)).alias("nonzero"),
-        F.count(F.when(F.col("fwd"), 1)).alias("forwarding"),
-        F.sum("delta").alias("delta_sum"),
-    )
-    return PageRankResult(
-        weights=spark.read.parquet(f"{folder}/weights"),
-        rounds=report,
-        vertex_count=n_vertices,
-        round_count=round_no + 1,
-        folder=folder,
-    )
+    return round_no, total_raw
 
 
 def rank_pages(pages: DataFrame, weights: DataFrame) -> DataFrame:

@@ -26,8 +26,23 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when its files give fewer splits than cores.
+
+    Parquet splits at row-group granularity, so a small table written as one
+    row group is read by a single task, and the JSON parse that follows would
+    run on one core. Such a scan is repartitioned round-robin (a shuffle of
+    a small input); a large input, whose splits already outnumber the
+    cores, is left as it is and pays no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
 
 
 def read_page_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -154,3 +154,15 @@ def test_tolerance_above_reset_gives_one(spark):
 def test_tolerance_must_be_positive(spark):
     with pytest.raises(ValueError):
         R.pagerank(edges(spark, [(1, 2)]), 0.0)
+
+
+def test_hot_sources_take_the_broadcast_path(spark):
+    pairs = [(1, 2), (1, 2), (1, 3), (1, 0), (2, 3), (3, 1), (3, 3), (3, 4)]
+    # Every source with more than one distinct target counts as hot here.
+    pr = R.pagerank(edges(spark, pairs), 0.01, hot_factor=10_000, hot_min_degree=1)
+    got = {r.wid: r.weight for r in pr.weights.collect()}
+    for k, v in WEIGHTS.items():
+        assert got[k] == pytest.approx(v, abs=1e-6)
+    rounds = {r.round_no: r for r in pr.rounds.collect()}
+    assert rounds[len(rounds) - 1].forwarding == 0
+    assert all(rounds[k].forwarding > 0 for k in range(len(rounds) - 1))

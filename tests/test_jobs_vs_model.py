@@ -358,3 +358,19 @@ def test_streams_match_batch_model(spark, tables):
     assert_rows(collect(catalog.stream_feed_relationships(spark, tables["dir"])), rels)
     got = [(p, o, i, lr, json.loads(rec)) for p, o, i, lr, rec in collect(catalog.stream_feed_properties(spark, tables["dir"]))]
     assert_rows(got, props)
+
+
+def test_graph_size_estimate(spark, tables):
+    ps = M.pages(tables["pages"])
+    es = M.entities(tables["entities"])
+    edges = M.edges(ps)
+    exact = {
+        "page_titles": len({p["title"] for p in ps}),
+        "vertices": len({s for _l, _p, s, _d in edges} | {d for _l, _p, _s, d in edges}),
+        "entity_ids": len({x["entity"].get("id") for x in es if isinstance(x["entity"].get("id"), str)}),
+        "relationship_targets": len({d for _s, d, _p in M.relationships(es)}),
+    }
+    got = dict(collect(catalog.graph_size_estimate(spark, tables["dir"])))
+    assert got.keys() == exact.keys()
+    for k, v in exact.items():
+        assert abs(got[k] - v) <= 0.02 * v, (k, got[k], v)
