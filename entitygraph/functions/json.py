@@ -121,3 +121,9 @@ def empty_variant_map() -> Column:
 def empty_variant_array() -> Column:
     """An empty ``array<variant>``."""
     return F.expr("cast(array() as array<variant>)")
+
+
+def fail_on(status: Column, unreadable: tuple[str, ...], dump: str) -> Column:
+    """`status`, or a job failure naming the line when the status is unreadable."""
+    message = F.concat(F.lit(f"unreadable {dump} dump line "), F.col("line_id").cast("string"))
+    return F.when(status.isin(*unreadable), F.raise_error(message)).otherwise(status)

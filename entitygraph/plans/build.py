@@ -3,7 +3,9 @@
 Two dumps in; properties, relationships and weighted items out, in that
 order, each written as a JSON-lines folder and then sent to its topic.
 
-Each dump is parsed once: the readable page lines are written as a typed
+Each dump is parsed once: with ``on_error="fail"`` the parse that stages a
+dump also fails the job on its first unreadable line, so checking costs no
+extra pass. The readable page lines are written as a typed
 table (wid, title, link targets) and the entities the outputs need (items
 and properties) as a table of open records, both in the run's scratch
 folder under the cluster's checkpoint directory. Everything downstream reads
@@ -77,24 +79,32 @@ class BuildConfig:
             raise ValueError("the three outputs need distinct folders")
 
 
-def stage_pages(page_lines: DataFrame, scratch: str) -> DataFrame:
+def _write_staged(frame: DataFrame, path: str) -> None:
+    try:
+        frame.write.mode("errorifexists").parquet(path)
+    except Exception as err:
+        if "unreadable" in str(err) and "dump line" in str(err):
+            detail = str(err).split("unreadable", 1)[1].split("\n", 1)[0]
+            raise UnreadableLinesError(
+                f"unreadable{detail}; use on_error='skip' to drop such lines"
+            ) from None
+        raise
+
+
+def stage_pages(page_lines: DataFrame, scratch: str, on_error: str = "skip") -> DataFrame:
     """Parse the page dump once into a typed table in `scratch` and read it back."""
     spark = page_lines.sparkSession
     path = f"{scratch}/pages"
-    SP.read_pages(page_lines).write.mode("errorifexists").parquet(path)
+    _write_staged(SP.read_pages(page_lines, on_error), path)
     return spark.read.parquet(path)
 
 
-def stage_entities(entity_lines: DataFrame, scratch: str) -> DataFrame:
+def stage_entities(entity_lines: DataFrame, scratch: str, on_error: str = "skip") -> DataFrame:
     """Parse the entity dump once, keeping items and properties, and read it back."""
     spark = entity_lines.sparkSession
     path = f"{scratch}/entities"
-    (
-        SE.read_entities(entity_lines)
-        .filter(F.col("type").isin(SE.ITEM, SE.PROPERTY))
-        .write.mode("errorifexists")
-        .parquet(path)
-    )
+    staged = SE.read_entities(entity_lines, on_error).filter(F.col("type").isin(SE.ITEM, SE.PROPERTY))
+    _write_staged(staged, path)
     return spark.read.parquet(path)
 
 
@@ -133,18 +143,6 @@ def output_records(
     return out
 
 
-def _fail_on_unreadable(page_lines: DataFrame, entity_lines: DataFrame) -> None:
-    bad_pages = SP.classify_page_lines(page_lines).filter(F.col("status").isin(*SP.UNREADABLE))
-    bad_entities = SE.classify_entity_lines(entity_lines).filter(F.col("status") == "broken")
-    first = bad_pages.select("line_id", F.lit("page").alias("dump")).unionByName(
-        bad_entities.select("line_id", F.lit("entity").alias("dump"))
-    ).first()
-    if first is not None:
-        raise UnreadableLinesError(
-            f"unreadable {first['dump']} dump line {first['line_id']}; use on_error='skip' to drop such lines"
-        )
-
-
 def _write_output(spark: SparkSession, records: DataFrame, folder: str) -> None:
     if JL.is_complete(spark, folder):
         return
@@ -175,16 +173,15 @@ def run_knowledge_graph_job(
     a resent output carries exactly the committed records.
     """
     config.validate()
-    if config.on_error == "fail":
-        _fail_on_unreadable(page_lines, entity_lines)
     scratch = new_scratch_dir(spark, "knowledge-graph")
     folders = {o: config.folder(o) for o in OUTPUTS}
     pending = [o for o in OUTPUTS if not JL.is_complete(spark, folders[o])]
 
-    entities = stage_entities(entity_lines, scratch) if pending else None
+    entities = stage_entities(entity_lines, scratch, config.on_error) if pending else None
     weighted = None
     if "items" in pending:
-        weighted = rank_staged_pages(stage_pages(page_lines, scratch), config.tolerance, scratch).weighted
+        pages = stage_pages(page_lines, scratch, config.on_error)
+        weighted = rank_staged_pages(pages, config.tolerance, scratch).weighted
     records = output_records(entities, weighted, config) if pending else {}
     for output in OUTPUTS:
         if output in pending:

@@ -115,10 +115,17 @@ def broken_entity_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_entities(lines: DataFrame) -> DataFrame:
-    """Readable entities: line_id, id, type, n_claims, lastrevid, entity."""
+def read_entities(lines: DataFrame, on_error: str = "skip") -> DataFrame:
+    """Readable entities: line_id, id, type, n_claims, lastrevid, entity.
+
+    Broken lines are dropped (``on_error="skip"``) or fail the job
+    (``"fail"``) in the same pass that parses the dump.
+    """
+    classified = classify_entity_lines(lines)
+    if on_error == "fail":
+        classified = classified.withColumn("status", J.fail_on(F.col("status"), ("broken",), "entity"))
     return (
-        classify_entity_lines(lines)
+        classified
         .filter(F.col("status").isin(*ENTITY_STATUSES))
         .select("line_id", "id", "type", "n_claims", "lastrevid", "entity")
     )

@@ -154,14 +154,19 @@ def unreadable_page_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_pages(lines: DataFrame) -> DataFrame:
+def read_pages(lines: DataFrame, on_error: str = "skip") -> DataFrame:
     """Readable page lines: line_id, dump_file, wid, title, n_links, targets.
 
     ``targets`` lists the title each link element names, in order
     (`link_target`); it is empty when `links` is missing or not an array.
+    Unreadable lines are dropped (``on_error="skip"``) or fail the job
+    (``"fail"``) in the same pass that parses the dump.
     """
+    classified = classify_page_lines(lines)
+    if on_error == "fail":
+        classified = classified.withColumn("status", J.fail_on(F.col("status"), UNREADABLE, "page"))
     return (
-        classify_page_lines(lines)
+        classified
         .filter(F.col("status").isin(*READABLE))
         .select(
             "line_id",

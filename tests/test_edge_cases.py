@@ -176,3 +176,19 @@ def test_feed_application(spark):
         ("Q1", "item", 20, "feed", None),
         ("Q3", "item", 4, "dump", 3),
     ]
+
+
+def test_parse_json_records(spark):
+    import pytest
+
+    from entitygraph.sources.records import parse_json_records
+
+    # Lines made up for the test, one of them truncated.
+    df = frame(spark, ['{"a":1,"b":{"c":[1,2]}}', "[1]", "", '{"a":', '{"a":null}'])
+    kept = {r.line_id: r.doc for r in parse_json_records(df, "line", "keep").collect()}
+    assert set(kept[0]) == {"a", "b"} and kept[1] == {} and kept[2] == {} and kept[3] is None
+    assert list(kept[4]) == ["a"]
+    skipped = sorted(r.line_id for r in parse_json_records(df, "line", "skip").collect())
+    assert skipped == [0, 1, 2, 4]
+    with pytest.raises(Exception, match="not valid JSON"):
+        parse_json_records(df, "line", "fail").collect()

@@ -23,7 +23,7 @@ from entitygraph.sources import entities as SE
 from entitygraph.sources import feed as SF
 from entitygraph.sources import tables as T
 
-SETS = ["odd", "sf0.01"]
+SETS = ["odd"]
 
 
 def _norm(v):
