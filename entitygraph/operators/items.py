@@ -114,3 +114,41 @@ def pages_without_item(pages: DataFrame, keys: DataFrame, default_title: str = "
     return per_title.join(keys.select("title").distinct(), "title", "left_anti").select(
         "title", "wid", "lines"
     )
+
+
+def item_join_coverage(items: DataFrame, weighted: DataFrame) -> DataFrame:
+    """How item lines fare in the join: outcome, items, pairs, weight.
+
+    `items` has one row per item line with its join ``title`` (NULL when the
+    item has no usable key); `weighted` has the weighted page lines. Outcome
+    is ``no_key``, ``matched`` (some page line has exactly the title),
+    ``near_match`` (only a normalised title matches) or ``unmatched``;
+    ``pairs`` counts the page lines the items join and ``weight`` sums their
+    weights. Page lines are first reduced to one row per title, so the
+    join with the items cannot skew on a title repeated on many lines.
+    """
+    per_title = weighted.groupBy("title").agg(
+        F.count(F.lit(1)).alias("_pairs"), F.sum("weight").alias("_weight")
+    )
+    norms = (
+        per_title.select(normalized_title(F.col("title")).alias("_norm"))
+        .distinct()
+        .withColumn("_near", F.lit(True))
+    )
+    joined = (
+        items.select("title")
+        .join(per_title, "title", "left")
+        .withColumn("_norm", normalized_title(F.col("title")))
+        .join(norms, "_norm", "left")
+    )
+    outcome = (
+        F.when(F.col("title").isNull(), F.lit("no_key"))
+        .when(F.col("_pairs").isNotNull(), F.lit("matched"))
+        .when(F.col("_near"), F.lit("near_match"))
+        .otherwise(F.lit("unmatched"))
+    )
+    return joined.groupBy(outcome.alias("outcome")).agg(
+        F.count(F.lit(1)).alias("items"),
+        F.coalesce(F.sum("_pairs"), F.lit(0)).cast("bigint").alias("pairs"),
+        F.coalesce(F.sum("_weight"), F.lit(0.0)).alias("weight"),
+    )

@@ -65,6 +65,11 @@ def validate_page_dump(spark: SparkSession, tables_dir: str, quarantine: str | N
     return SP.validate_page_dump(lines)
 
 
+def page_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The page lines a build cannot read, with their text: line_id, dump_file, status, text."""
+    return SP.unreadable_page_lines(T.read_page_lines(spark, tables_dir))
+
+
 def scan_page_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed page rows with the build's defaults, unreadable lines dropped."""
     return SP.scan_page_dump(T.read_page_lines(spark, tables_dir))
@@ -147,6 +152,11 @@ def validate_entity_dump(spark: SparkSession, tables_dir: str, quarantine: str |
     return SE.validate_entity_dump(lines)
 
 
+def entity_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The entity lines that are not valid JSON, with their text: line_id, dump_file, text."""
+    return SE.broken_entity_lines(T.read_entity_lines(spark, tables_dir))
+
+
 def scan_entity_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per entity: line_id, id, type, n_claims, lastrevid."""
     return SE.scan_entity_dump(T.read_entity_lines(spark, tables_dir))
@@ -224,6 +234,14 @@ def merged_item_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.merged_item_fields(ranked_pages(spark, tables_dir).weighted, keyed)
 
 
+def item_join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items, joined page lines and page weight per join outcome of the item lines."""
+    items = E.select_items(_entities(spark, tables_dir)).select(
+        "line_id", SE.enwiki_title(F.col("entity")).alias("title")
+    )
+    return I.item_join_coverage(items, ranked_pages(spark, tables_dir).weighted)
+
+
 # ---- exports and the whole build -------------------------------------------
 
 
@@ -307,6 +325,11 @@ def validate_entity_feed(spark: SparkSession, tables_dir: str, quarantine: str |
     return SF.validate_entity_feed(messages)
 
 
+def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct feed messages whose value is not valid JSON: partition_no, msg_offset, msg_key, msg_value."""
+    return SF.broken_messages(T.read_entity_feed(spark, tables_dir)).drop("msg_time")
+
+
 def current_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current revision of every entity, with the entity record."""
     dump = C.dump_heads(_entities(spark, tables_dir))
