@@ -149,11 +149,12 @@ def pagerank_from_multiplicity(
     stats = vertices.agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum("distinct_out"), F.lit(0)).alias("e"),
+        F.coalesce(F.max("distinct_out"), F.lit(0)).alias("m"),
     ).first()
     n_vertices, n_edges = int(stats["n"]), int(stats["e"])
     hot_degree = max(hot_min_degree, math.ceil(n_edges / max(1, hot_factor * parts)))
     hot = vertices.filter(F.col("distinct_out") > hot_degree).select(F.col("wid").alias("src"))
-    n_hot = hot.count()
+    n_hot = hot.count() if int(stats["m"]) > hot_degree else 0
 
     all_edges = spark.read.parquet(edges_path)
     if n_hot:

@@ -22,15 +22,25 @@ from pyspark.sql import functions as F
 from entitygraph.operators import entities as E
 from entitygraph.sinks import kafka as K
 from entitygraph.sources import feed as SF
-from entitygraph.sources.tables import ENTITY_FEED, read_entity_feed
+from entitygraph.sources.tables import ENTITY_FEED
 
 FEED_FILE = f"{ENTITY_FEED}.parquet"
-
-
-def read_feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed table as a streaming source (new files in the folder are new messages)."""
-    schema = read_entity_feed(spark, tables_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", FEED_FILE)
+FEED_SCHEMA = "partition_no int, msg_offset bigint, msg_time timestamp, msg_key string, msg_value string"
+
+
+def read_feed_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    max_files_per_trigger: int | None = None,
+    pattern: str = FEED_FILE,
+) -> DataFrame:
+    """The feed as a streaming source: files matching `pattern` in `tables_dir`.
+
+    Each new matching file is new messages; `max_files_per_trigger` bounds
+    how many files one micro-batch takes.
+    """
+    schema = FEED_SCHEMA
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(tables_dir)
