@@ -23,6 +23,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """True when `folder` holds a fully committed write."""
     return path_exists(spark, f"{folder.rstrip('/')}/{SUCCESS}")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entitygraph.operators import entities as E
+from entitygraph.sinks import json_lines as JL
 from entitygraph.sinks import kafka as K
 from entitygraph.sources import feed as SF
 from entitygraph.sources.tables import ENTITY_FEED
@@ -39,8 +40,11 @@ def read_feed_stream(
     Each new matching file is new messages; `max_files_per_trigger` bounds
     how many files one micro-batch takes.
     """
-    schema = FEED_SCHEMA
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    folder = f"{tables_dir.rstrip('/')}/{pattern}"
+    if JL.is_folder(spark, folder):
+        # The feed table written as a folder of part files: stream that folder.
+        tables_dir, pattern = folder, "*.parquet"
+    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(tables_dir)

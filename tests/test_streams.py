@@ -104,3 +104,10 @@ def test_stream_outputs_do_not_repeat_after_restart(spark, tmp_path):
     FS.run_to_end(FS.feed_properties(stream, E.DEFAULT_LANGUAGES), props_sink, props_ck)
     props = FS.read_sink(spark, props_sink, "x int").collect()
     assert len(props) == 1 and props[0].id == "P5" and '"fr"' not in props[0].record
+
+
+def test_feed_table_written_as_a_folder(spark, tmp_path):
+    feed_frame(spark, FIRST).write.parquet(str(tmp_path / "entity_feed.parquet"))
+    sink, ck = str(tmp_path / "rows"), str(tmp_path / "ck")
+    FS.run_to_end(FS.feed_relationships(FS.read_feed_stream(spark, str(tmp_path))), sink, ck)
+    assert [tuple(r) for r in FS.read_sink(spark, sink, "x int").collect()] == [(0, 0, "Q1", "Q7", "P1")]
