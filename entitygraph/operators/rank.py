@@ -56,6 +56,21 @@ OUTSIDE_GRAPH_WEIGHT = 0.15
 LOOP_CONF = {"spark.sql.adaptive.enabled": "false"}
 
 
+# Distinct edges per partition of the cached edge table and of each round's
+# shuffle: about 60 MB of (src, dst, share) rows.
+EDGES_PER_PARTITION = 2_000_000
+
+
+def loop_partitions(spark: SparkSession, n_edges: int) -> int:
+    """Partitions for the rounds, sized to the graph rather than the session default.
+
+    At least one per core, more as the edge table grows, so each task of a
+    round holds a bounded slice of the edges whatever the session's shuffle
+    setting is.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_edges / EDGES_PER_PARTITION))
+
+
 @dataclass
 class PageRankResult:
     """Weights per vertex and the per-round report, both backed by written tables."""
@@ -152,6 +167,7 @@ def pagerank_from_multiplicity(
         F.coalesce(F.max("distinct_out"), F.lit(0)).alias("m"),
     ).first()
     n_vertices, n_edges = int(stats["n"]), int(stats["e"])
+    parts = loop_partitions(spark, n_edges)
     hot_degree = max(hot_min_degree, math.ceil(n_edges / max(1, hot_factor * parts)))
     hot = vertices.filter(F.col("distinct_out") > hot_degree).select(F.col("wid").alias("src"))
     n_hot = hot.count() if int(stats["m"]) > hot_degree else 0
@@ -170,7 +186,7 @@ def pagerank_from_multiplicity(
         F.lit(RESET).alias("delta"),
         ((F.lit(RESET) > tolerance) & (F.col("out_links") > 0)).alias("fwd"),
     )
-    with session_conf(spark, LOOP_CONF):
+    with session_conf(spark, {**LOOP_CONF, "spark.sql.shuffle.partitions": str(parts)}):
         round_no, total_raw = _iterate(
             spark, d0, cold_edges, hot_edges, hot, rounds_path, tolerance, max_rounds
         )
