@@ -85,20 +85,28 @@ def explode_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.explode_links(_pages(spark, tables_dir))
 
 
+def _staged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.stage_pages(T.read_page_lines(spark, tables_dir), new_scratch_dir(spark, "pages"))
+
+
 def resolve_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One edge per link: line_id, pos, src, dst (0 for unknown titles)."""
-    return _edges(_pages(spark, tables_dir)).select("line_id", "pos", "src", "dst")
+    """One edge per link: line_id, pos, src, dst (0 for unknown titles).
+
+    The pages are staged once, so the passes over the links (hot-title
+    counts and the lookup) read the typed table instead of parsing again.
+    """
+    return _edges(_staged_pages(spark, tables_dir)).select("line_id", "pos", "src", "dst")
 
 
 def link_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct edges with multiplicity and share of the source's out-degree."""
-    pages = _pages(spark, tables_dir)
+    pages = _staged_pages(spark, tables_dir)
     return L.link_graph(L.edge_counts(L.explode_links(pages), L.title_index(pages)))
 
 
 def graph_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vertices of the link graph with in-, out- and distinct out-degree."""
-    pages = _pages(spark, tables_dir)
+    pages = _staged_pages(spark, tables_dir)
     return L.graph_vertices(L.edge_counts(L.explode_links(pages), L.title_index(pages)))
 
 
@@ -204,7 +212,7 @@ def dangling_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def graph_size_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct counts of titles, vertices, entity ids and targets."""
-    pages = _pages(spark, tables_dir)
+    pages = _staged_pages(spark, tables_dir)
     edges = _edges(pages)
     vertices = edges.select(F.explode(F.array("src", "dst")).alias("wid"))
     entities = _entities(spark, tables_dir)

@@ -192,3 +192,15 @@ def test_parse_json_records(spark):
     assert skipped == [0, 1, 2, 4]
     with pytest.raises(Exception, match="not valid JSON"):
         parse_json_records(df, "line", "fail").collect()
+
+
+def test_resolution_is_the_same_with_any_hot_set(spark):
+    pages = SP.read_pages(frame(spark, PAGE_LINES))
+    expected = sorted(M.edges(M.pages(as_rows(spark, PAGE_LINES))))
+    for hot in (0, 1, 2, 1000):
+        got = sorted(tuple(r) for r in L.resolve_links(L.explode_links(pages), L.title_index(pages), hot=hot).collect())
+        assert got == expected, hot
+    counts = L.link_counts(L.explode_links(pages))
+    for hot in (0, 1):
+        edges = sorted(tuple(r) for r in L.resolve_links(counts, L.title_index(pages), hot=hot, weight="links").collect())
+        assert sum(n for n, _s, _d in edges) == len(expected)
