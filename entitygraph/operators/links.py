@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from entitygraph.operators.skew import HOT_KEYS, lookup
 from entitygraph.sources.pages import DEFAULT_TITLE
 
 DEAD_VERTEX = 0
@@ -40,61 +41,25 @@ def title_index(pages: DataFrame) -> DataFrame:
     return pages.groupBy("title").agg(F.max_by("wid", "line_id").alias("wid"))
 
 
-# Most-linked targets resolved through a broadcast instead of the shuffle.
-HOT_TARGETS = 1000
-# Spread of the rows of one hot target over the shuffle of the lookup join.
-HOT_SALT = 64
-
-
-def hot_targets(links: DataFrame, k: int = HOT_TARGETS, weight: str | None = None) -> DataFrame:
-    """The `k` targets with the most links: a table of at most `k` rows.
-
-    Counted with a map-side-combined aggregation and a distributed top-k, so
-    no task sees more than its own partial counts.
-    """
-    n = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    return links.groupBy("target").agg(n.alias("_n")).orderBy(F.desc("_n")).limit(k).select("target")
-
-
-def resolve_links(links: DataFrame, index: DataFrame, hot: int = HOT_TARGETS, weight: str | None = None) -> DataFrame:
+def resolve_links(
+    links: DataFrame, index: DataFrame, hot: int = HOT_KEYS, weight: str | None = None
+) -> DataFrame:
     """Edges between page ids: every link keeps its columns and gains ``dst``.
 
     ``dst`` is the id the title index gives the target, or 0 when no readable
-    line carries that title. The link's own ``wid`` becomes ``src``.
-
-    Hub titles draw a large share of all links, so the `hot` most-linked
-    targets (by row count, or by the sum of `weight`) are looked up in a
-    broadcast of their index rows: one row per title, so at most `hot` rows.
-    Their links also get a join key no title row has, salted so that they
-    spread over the shuffle of the remaining lookup instead of landing on one
-    reducer. Every other link is resolved by the shuffled equi-join.
+    line carries that title. The link's own ``wid`` becomes ``src``. Hub
+    titles draw a large share of all links, so the `hot` most-linked targets
+    (by rows, or by the sum of `weight`) are resolved through a bounded
+    broadcast and their links salted over the shuffle
+    (`entitygraph.operators.skew.lookup`).
     """
-    lookup = index.select(F.col("title").alias("target"), F.col("wid").alias("_dst"))
+    table = index.select(F.col("title").alias("target"), F.col("wid").alias("_dst"))
+    joined = lookup(links, table, "target", hot, weight)
     cols = [c for c in links.columns if c not in ("wid", "target")]
-    if hot:
-        hot_lookup = F.broadcast(
-            hot_targets(links, hot, weight)
-            .join(lookup, "target", "left")
-            .select("target", F.lit(True).alias("_hot"), F.col("_dst").alias("_hot_dst"))
-        )
-        tagged = links.join(hot_lookup, "target", "left")
-        is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-        salt = F.when(is_hot, F.pmod(F.xxhash64(*links.columns), F.lit(HOT_SALT))).otherwise(F.lit(0))
-        # One struct key, so the salt is part of the shuffle's hash and no
-        # title row (whose key has hot = false) can match a hot link.
-        keyed = tagged.withColumn("_k", F.struct(F.col("target"), is_hot.alias("h"), salt.cast("int").alias("s")))
-        dims = lookup.select(
-            F.struct(F.col("target"), F.lit(False).alias("h"), F.lit(0).alias("s")).alias("_k"), "_dst"
-        )
-        joined = keyed.join(dims, "_k", "left")
-        dst = F.coalesce(F.col("_hot_dst"), F.col("_dst"))
-    else:
-        joined = links.join(lookup, "target", "left")
-        dst = F.col("_dst")
     return joined.select(
         *cols,
         F.col("wid").alias("src"),
-        F.coalesce(dst, F.lit(DEAD_VERTEX).cast("bigint")).alias("dst"),
+        F.coalesce(F.col("_dst"), F.lit(DEAD_VERTEX).cast("bigint")).alias("dst"),
     )
 
 

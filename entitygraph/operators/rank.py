@@ -41,6 +41,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from entitygraph.operators.skew import lookup
 from entitygraph.session import new_scratch_dir, session_conf, shuffle_partitions
 
 RESET = 0.15
@@ -257,10 +258,11 @@ def rank_pages(pages: DataFrame, weights: DataFrame) -> DataFrame:
     """Weight every readable page line: line_id, wid, title, weight.
 
     A wid outside the link graph (no links in or out) gets exactly 0.15,
-    unscaled. Many lines may share one wid; the join is a left outer join
-    whose page side adaptive execution splits when one wid is hot.
+    unscaled. Many lines may share one wid (a page exported with every
+    revision), so the most frequent wids take the bounded broadcast path of
+    `entitygraph.operators.skew.lookup`.
     """
-    return pages.select("line_id", "wid", "title").join(weights, "wid", "left").select(
+    return lookup(pages.select("line_id", "wid", "title"), weights.select("wid", "weight"), "wid").select(
         "line_id",
         "wid",
         "title",
