@@ -1,7 +1,7 @@
 """Every job over the real tables, compared with the plain-Python model.
 
-The ``odd`` tables carry nulls, repeated rows and repeated keys; sf0.01 is
-the regular shape at a larger size.
+The ``odd`` tables carry nulls, repeated rows and repeated keys; the
+regular tables are covered by the comparisons with the reference SQL.
 """
 
 from __future__ import annotations
