@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entitygraph.llm import archives, byte_bpe, languages, token_files
+from entitygraph.llm import archives, byte_bpe, fingerprints, languages, mixing, neighbours, token_files
 from entitygraph.llm.token_counts import token_count
 from entitygraph.llm.url_filter import ALLOW, BLOCK, Rule, judge_url, url_host, url_path
 from entitygraph.session import new_scratch_dir
@@ -105,3 +105,42 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record_type",
         number("refers_to").alias("refers_to"),
     )
+
+
+def mix_document_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mixes the sources by weight into one and a half times the corpus: the words each document gives."""
+    docs = table(spark, tables_dir, "documents")
+    mixed = mixing.mix(spark, docs, F.col("doc_id"), F.col("source"), F.col("text"))
+    taken = (F.col("copies") * F.col("size")).cast("long")
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source")
+
+
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of documents and of edited versions, to see how likeness follows an edit.
+
+    In the edited text, the last quarter is replaced by the beginning of the
+    next document, by id. ``near_edited`` and ``near_next`` are a document's
+    likeness to its edited text and to the next document.
+    """
+    docs = table(spark, tables_dir, "documents")
+    ranges = neighbours.split_ranges(docs, F.col("doc_id"), F.coalesce("text", F.lit("")))
+    length = F.length("text")
+    quarter = F.floor(length / 4).cast("int")
+    following = F.coalesce(ranges.follow(F.col("text")), F.lit(""))
+    edited = F.concat(F.substring("text", F.lit(1), length - quarter), F.substring(following, F.lit(1), quarter))
+    rows = ranges.rows.withColumn("edited", edited)
+    keys = ["range", "place"]
+    samples = fingerprints.sample_texts(rows, keys, ["text", "edited"])
+    facts = rows.select(
+        *keys, "guest", "doc_id", length.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")
+    )
+    joined = facts.join(samples, keys, "left").withColumn("following", ranges.follow(F.col("text")))
+    return joined.where("not guest").select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        fingerprints.fingerprint(F.col("text")).alias("fingerprint"),
+        fingerprints.fingerprint(F.col("edited")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("text"), F.col("edited")).alias("near_edited"),
+        fingerprints.likeness(F.col("text"), F.col("following")).alias("near_next"),
+    )
