@@ -11,13 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entitygraph.llm import archives, byte_bpe, fingerprints, languages, mixing, neighbours, token_files
+from entitygraph.llm import archives, byte_bpe, fingerprints, languages, mixing, neighbours, token_files, vectors
 from entitygraph.llm.token_counts import token_count
 from entitygraph.llm.url_filter import ALLOW, BLOCK, Rule, judge_url, url_host, url_path
 from entitygraph.session import new_scratch_dir
 
 CONTEXT_TOKENS = 1024
 END_ID = 2
+COSINE = 0.98
 URL_RULES = [
     Rule("org", "/", ALLOW),
     Rule("example.org", "/es/", BLOCK),
@@ -144,3 +145,10 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         fingerprints.likeness(F.col("text"), F.col("edited")).alias("near_edited"),
         fingerprints.likeness(F.col("text"), F.col("following")).alias("near_next"),
     )
+
+
+def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate embeddings of equal label; the one with the smallest id of each component is kept."""
+    rows = table(spark, tables_dir, "embeddings")
+    linked = vectors.link_vectors(spark, rows, F.col("vec_id"), F.col("embedding"), F.col("label"), COSINE)
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
