@@ -8,12 +8,29 @@ written to the shared scratch folder, so lost executors cost one round at most.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entitygraph.session import new_scratch_dir
 
 
+def forest(left: np.ndarray, right: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """For each node, the smallest node that the links (left, right) lead to; all are places in ``nodes``."""
+    root = np.arange(len(nodes))
+    while True:
+        low = np.minimum(root[left], root[right])
+        now = root.copy()
+        np.minimum.at(now, left, low)
+        np.minimum.at(now, right, low)
+        np.minimum.at(now, root[left], low)
+        np.minimum.at(now, root[right], low)
+        now = now[now]
+        if (now == root).all():
+            return nodes[root]
+        root = now
+
+
 def to_centres(links: DataFrame) -> DataFrame:
     """Links (a, b) with b replaced by the smallest node that a knows, a itself included."""
     centres = links.groupBy("a").agg(F.min("b").alias("centre"))

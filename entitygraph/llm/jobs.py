@@ -11,7 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entitygraph.llm import archives, byte_bpe, fingerprints, languages, mixing, neighbours, token_files, vectors
+from entitygraph.llm import (
+    archives,
+    byte_bpe,
+    fingerprints,
+    languages,
+    mixing,
+    near_duplicates,
+    neighbours,
+    token_files,
+    vectors,
+)
 from entitygraph.llm.token_counts import token_count
 from entitygraph.llm.url_filter import ALLOW, BLOCK, Rule, judge_url, url_host, url_path
 from entitygraph.session import new_scratch_dir
@@ -152,3 +162,9 @@ def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = table(spark, tables_dir, "embeddings")
     linked = vectors.link_vectors(spark, rows, F.col("vec_id"), F.col("embedding"), F.col("label"), COSINE)
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of each document, and which document of each group stays."""
+    docs = table(spark, tables_dir, "documents")
+    return near_duplicates.mark_duplicates(spark, docs, F.col("doc_id"), F.col("text"))

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entitygraph.llm.joins import bounded_broadcast
 from entitygraph.session import new_scratch_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -93,17 +94,18 @@ def round_copies(group: pd.DataFrame, most: int) -> pd.DataFrame:
         n = min(most, max(0, round(owed / size))) if size else 0
         owed -= n * size
         copies.append(n)
-    return ordered.assign(copies=copies)[["doc_id", "number", "size", "copies"]]
+    return ordered.assign(copies=copies)[["row", "doc_id", "number", "size", "copies"]]
+
+
+def measure(doc_id: Column, source: Column, text: Column) -> list[Column]:
+    """What a mix needs to know of each document: doc_id, source, size in words, and the hash of its text."""
+    size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    named = (doc_id.cast("long"), "doc_id"), (source, "source"), (size, "size"), (F.xxhash64(text), "tie")
+    return [column.alias(name) for column, name in named]
 
 
 def mix(
-    spark: SparkSession,
-    docs: DataFrame,
-    doc_id: Column,
-    source: Column,
-    text: Column,
-    growth: float = 1.5,
-    most: int = 2,
+    spark: SparkSession, docs: DataFrame, doc_id: Column, source: Column, text: Column, growth: float = 1.5, most: int = 2
 ) -> DataFrame:
     """Copies of each document in a mix of ``growth`` times the corpus's words.
 
@@ -113,11 +115,29 @@ def mix(
     are documents of their own. The result depends on the documents alone, not
     on their order or partitions. There is one row per source on the driver.
     """
-    path = new_scratch_dir(spark, "mix")
-    size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.select(
-        doc_id.cast("long").alias("doc_id"), source.alias("source"), size.alias("size"), F.xxhash64(text).alias("tie")
+    measured = docs.select(*measure(doc_id, source, text), F.lit(0).cast("long").alias("row"))
+    return mix_measured(spark, measured, growth, most).drop("row")
+
+
+def repeat_documents(
+    spark: SparkSession, docs: DataFrame, doc_id: Column, source: Column, text: Column, growth: float = 1.5, most: int = 2
+) -> DataFrame:
+    """The mix itself: each row of ``docs``, with all columns, as often as ``mix`` takes it."""
+    path = new_scratch_dir(spark, "measured")
+    row = F.monotonically_increasing_id().alias("row")
+    docs.select(row, F.struct("*").alias("doc"), *measure(doc_id, source, text)).write.parquet(path)
+    measured = spark.read.parquet(path)
+    mix_measured(spark, measured.drop("doc"), growth, most).where("copies > 0").select("row", "copies").write.parquet(
+        f"{path}-copies"
     )
+    copies = bounded_broadcast(spark.read.parquet(f"{path}-copies"))
+    taken = measured.select("row", "doc").join(copies, "row")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
+
+
+def mix_measured(spark: SparkSession, sized: DataFrame, growth: float, most: int) -> DataFrame:
+    """``mix`` for documents that ``measure`` has described; the column row is carried along."""
+    path = new_scratch_dir(spark, "mix")
     sized.write.parquet(f"{path}/sizes")
     sized = spark.read.parquet(f"{path}/sizes")
     found = sized.groupBy("source").agg(F.count("*").alias("n"), F.sum("size").alias("size")).collect()
@@ -128,7 +148,7 @@ def mix(
     schema = "source string, number int, n long, source_size long, target double"
     named = F.broadcast(spark.createDataFrame(rows, schema))
     numbered = sized.alias("d").join(named.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
-    numbered = numbered.select("doc_id", "size", "tie", "number", "n")
+    numbered = numbered.select("row", "doc_id", "size", "tie", "number", "n")
     numbered.groupBy("number", "size").agg(F.count("*").alias("n")).write.parquet(f"{path}/histogram")
     dual = balance(spark.read.parquet(f"{path}/histogram"), sources)
     mean = (sources["size"] / sources["n"]).to_numpy(float)
@@ -138,8 +158,8 @@ def mix(
     rate = F.round(F.least(F.exp(F.col("a") + F.col("b") * F.col("size") / F.col("mean")), F.lit(float(most))), 7)
     stratum = F.pmod(F.xxhash64("doc_id", "tie"), F.ceil(F.col("n") / STRATUM))
     rated = numbered.join(solved, "number").withColumns({"rate": rate, "stratum": stratum})
-    rated = rated.select("doc_id", "tie", "number", "size", "rate", "stratum")
+    rated = rated.select("row", "doc_id", "tie", "number", "size", "rate", "stratum")
     copies = rated.groupBy("number", "stratum").applyInPandas(
-        lambda group: round_copies(group, most), "doc_id long, number int, size long, copies int"
+        lambda group: round_copies(group, most), "row long, doc_id long, number int, size long, copies int"
     )
-    return copies.join(named, "number").select("doc_id", "source", "size", "source_size", "target", "copies")
+    return copies.join(named, "number").select("row", "doc_id", "source", "size", "source_size", "target", "copies")

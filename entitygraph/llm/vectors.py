@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entitygraph.llm.components import connected_components
+from entitygraph.llm.components import connected_components, forest
 from entitygraph.session import new_scratch_dir
 
 #: Vectors per pivot, the most pivots, and vectors on each side of one comparison.
@@ -47,22 +47,6 @@ def assign_cells(batches: Iterator[pd.DataFrame], pivots: dict[int, np.ndarray],
             yield out.assign(cell=cell.astype(np.int32), home=cell == nearest[row])
 
 
-def forest(left: np.ndarray, right: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """For each node, the smallest node that the links (left, right) lead to; all are places in ``nodes``."""
-    root = np.arange(len(nodes))
-    while True:
-        low = np.minimum(root[left], root[right])
-        now = root.copy()
-        np.minimum.at(now, left, low)
-        np.minimum.at(now, right, low)
-        np.minimum.at(now, root[left], low)
-        np.minimum.at(now, root[right], low)
-        now = now[now]
-        if (now == root).all():
-            return nodes[root]
-        root = now
-
-
 def compare_block(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Links between one block of a cell's own vectors and one block of all vectors in it.
 
