@@ -12,6 +12,18 @@ from pyspark.sql import functions as F
 
 # JSON scalar kinds as `schema_of_variant` names them.
 INTEGER_KIND = "BIGINT"
+#: Strict JSON, with no limits but a VARIANT's own size.
+PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": "2147483647",
+    "maxNestingDepth": "2147483647",
+    "maxNumLen": "2147483647",
+}
+#: Last element of the array that a text is parsed in.
+END_MARK = "-- end of record --"
+#: Bytes of text from which a failed parse can be due to a VARIANT's limit of 128 MiB.
+TOO_LARGE = 64 << 20
 
 
 def _col(c: Column | str) -> Column:
@@ -19,14 +31,19 @@ def _col(c: Column | str) -> Column:
 
 
 def json_wrap(text: Column | str) -> Column:
-    """Parse `[text,0]`; the helper columns below read the result.
+    """Parse `[text,"<end mark>"]`; the helper columns below read the result.
 
     Spark's JSON parser stops after the first complete value, so
-    `{"a":1} junk` would parse. Wrapping the text in an array with a
-    sentinel element makes any trailing content a syntax error or an extra
-    element, which lets `json_valid` demand that the whole text is one value.
+    `{"a":1} junk` would parse. Wrapping the text in an array that ends with a
+    mark of its own makes any trailing content a syntax error or a missing
+    mark, which lets `json_valid` demand that the whole text is one value.
+    Long strings and deep nesting are read as they are. A text that is too
+    large for a VARIANT cannot be told from a broken one, so it fails the job.
     """
-    return F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(",0]")))
+    c = _col(text)
+    parsed = F.from_json(F.concat(F.lit("["), c, F.lit(f',"{END_MARK}"]')), "variant", PARSER_OPTIONS)
+    message = F.concat(F.lit("a text is too large to be parsed, bytes: "), F.octet_length(c).cast("string"))
+    return F.coalesce(parsed, F.when(F.octet_length(c) >= TOO_LARGE, F.raise_error(message).cast("variant")))
 
 
 def parse_once(df: DataFrame, text: Column | str, keep: list[str], name: str = "_w") -> DataFrame:
@@ -46,7 +63,7 @@ def json_valid(wrapped: Column | str) -> Column:
     w = _col(wrapped)
     return (
         w.isNotNull()
-        & F.try_variant_get(w, "$[1]", "variant").isNotNull()
+        & F.coalesce(F.try_variant_get(w, "$[1]", "string") == END_MARK, F.lit(False))
         & F.try_variant_get(w, "$[2]", "variant").isNull()
     )
 
@@ -91,6 +108,11 @@ def is_present(v: Column | str, path: str) -> Column:
     return f.isNotNull() & ~F.is_variant_null(f)
 
 
+def size_or_zero(c: Column | str) -> Column:
+    """Elements of an array or map; 0 for NULL in every SQL mode."""
+    return F.when(_col(c).isNull(), F.lit(0)).otherwise(F.size(_col(c))).cast("int")
+
+
 def string_field(v: Column | str, path: str) -> Column:
     """The value at `path` when it is a JSON string, else NULL."""
     f = field(v, path)

@@ -101,7 +101,6 @@ def pagerank(
     scratch: str | None = None,
     hot_factor: int = 4,
     hot_min_degree: int = 10_000,
-    max_rounds: int | None = None,
 ) -> PageRankResult:
     """Delta PageRank over `edges(src, dst)`, one row per link (repeats kept).
 
@@ -119,7 +118,7 @@ def pagerank(
 
     multiplicity = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links"))
     return pagerank_from_multiplicity(
-        multiplicity, tolerance, folder, parts, hot_factor, hot_min_degree, max_rounds
+        multiplicity, tolerance, folder, parts, hot_factor, hot_min_degree
     )
 
 
@@ -130,7 +129,6 @@ def pagerank_from_multiplicity(
     parts: int,
     hot_factor: int = 4,
     hot_min_degree: int = 10_000,
-    max_rounds: int | None = None,
 ) -> PageRankResult:
     """Delta PageRank over distinct edges ``(src, dst, links)``."""
     spark = multiplicity.sparkSession
@@ -189,7 +187,7 @@ def pagerank_from_multiplicity(
     )
     with session_conf(spark, {**LOOP_CONF, "spark.sql.shuffle.partitions": str(parts)}):
         round_no, total_raw = _iterate(
-            spark, d0, cold_edges, hot_edges, hot, rounds_path, tolerance, max_rounds
+            spark, d0, cold_edges, hot_edges, hot, rounds_path, tolerance
         )
 
     cold_edges.unpersist()
@@ -222,14 +220,13 @@ def _iterate(
     hot: DataFrame,
     rounds_path: str,
     tolerance: float,
-    max_rounds: int | None,
 ) -> tuple[int, float]:
     """Run the rounds; returns the last round number and the total of all deltas."""
     stats = _write_round(d0, f"{rounds_path}/round_no=0", tolerance, "pagerank_round_0")
     round_no = 0
     total_raw = float(stats["delta_sum"])
     forwarding = int(stats["forwarding"])
-    while forwarding > 0 and (max_rounds is None or round_no < max_rounds):
+    while forwarding > 0:
         current = spark.read.parquet(f"{rounds_path}/round_no={round_no}")
         active = current.filter("fwd").select(F.col("wid").alias("src"), "delta")
         msgs = active.join(cold_edges, "src").select(

@@ -79,7 +79,7 @@ def classify_entity_lines(lines: DataFrame) -> DataFrame:
         "entity",
         J.string_field(v, "$.id").alias("id"),
         etype.alias("type"),
-        F.coalesce(F.size(J.as_map(v, "$.claims")), F.lit(0)).cast("int").alias("n_claims"),
+        J.size_or_zero(J.as_map(v, "$.claims")).alias("n_claims"),
         J.integer_field(v, "$.lastrevid").alias("lastrevid"),
     )
 

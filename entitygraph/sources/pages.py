@@ -173,7 +173,7 @@ def read_pages(lines: DataFrame, on_error: str = "skip") -> DataFrame:
             "dump_file",
             "wid",
             "title",
-            F.coalesce(F.size("links"), F.lit(0)).cast("int").alias("n_links"),
+            J.size_or_zero("links").alias("n_links"),
             F.coalesce(F.transform("links", link_target), F.array().cast("array<string>")).alias(
                 "targets"
             ),
