@@ -20,7 +20,7 @@ SPACED_WORDS = re.compile(
     r"[^\S\x1c-\x1f]*+[^\W_]++(?=[., \n])|[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+"
 )
 #: Distinct pieces, and characters in them, after which a numbering is started afresh.
-MAX_PIECES = 600_000
+MAX_PIECES = 1_000_000
 MAX_CHARS = 32_000_000
 #: Characters of text that are worked on at once.
 SLICE_CHARS = 4_000_000
