@@ -8,9 +8,9 @@ replaces the entity and a winning delete removes it.
 
 Both choices are ``max_by`` aggregations over an ordering struct, which
 Spark combines map-side, so an entity changing in every period (a hot id)
-never gathers its revisions in one task. The result keeps the entity
-itself, so relationships and items of current revisions are projections of
-one table.
+never gathers its revisions in one task. The column that the result keeps
+of each entity is named by `content`: the whole record, or only the part that
+a report needs, which is then all that moves.
 """
 
 from __future__ import annotations
@@ -18,25 +18,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entitygraph.sources.entities import ITEM, enwiki_title
+from entitygraph.sources.entities import ITEM
 
 LOWEST = -(1 << 63)
 
 
-def dump_heads(entities: DataFrame) -> DataFrame:
-    """The newest dump line of each string id: id, type, lastrevid, line_id, entity."""
+def dump_heads(entities: DataFrame, content: str = "entity") -> DataFrame:
+    """The newest dump line of each string id: id, type, lastrevid, line_id, and its content."""
     order = F.struct(F.coalesce("lastrevid", F.lit(LOWEST)), F.col("line_id"))
-    payload = F.struct("type", "lastrevid", "line_id", "entity")
+    payload = F.struct("type", "lastrevid", "line_id", content)
     return (
         entities.filter(F.col("id").isNotNull())
         .groupBy("id")
         .agg(F.max_by(payload, order).alias("h"))
-        .select("id", "h.type", "h.lastrevid", "h.line_id", "h.entity")
+        .select("id", "h.type", "h.lastrevid", "h.line_id", f"h.{content}")
     )
 
 
-def feed_heads(parsed: DataFrame) -> DataFrame:
-    """The winning feed event of each id: id, is_delete, type, lastrevid, entity.
+def feed_heads(parsed: DataFrame, content: str = "entity") -> DataFrame:
+    """The winning feed event of each id: id, is_delete, type, lastrevid, and its content.
 
     `parsed` is the output of `entitygraph.sources.feed.parse_messages` over
     distinct messages. Revisions without a string id, unreadable values and
@@ -48,16 +48,16 @@ def feed_heads(parsed: DataFrame) -> DataFrame:
     is_delete = F.col("status") == "delete"
     rev_rank = F.when(is_delete, F.lit(LOWEST)).otherwise(F.coalesce("lastrevid", F.lit(LOWEST + 1)))
     order = F.struct(F.col("msg_time"), rev_rank, F.col("partition_no"), F.col("msg_offset"))
-    payload = F.struct(is_delete.alias("is_delete"), "type", "lastrevid", "entity")
+    payload = F.struct(is_delete.alias("is_delete"), "type", "lastrevid", content)
     return (
         events.groupBy("id")
         .agg(F.max_by(payload, order).alias("h"))
-        .select("id", "h.is_delete", "h.type", "h.lastrevid", "h.entity")
+        .select("id", "h.is_delete", "h.type", "h.lastrevid", f"h.{content}")
     )
 
 
-def apply_feed(dump: DataFrame, feed: DataFrame) -> DataFrame:
-    """Current entities: id, type, lastrevid, origin ('dump' or 'feed'), line_id, entity.
+def apply_feed(dump: DataFrame, feed: DataFrame, content: str = "entity") -> DataFrame:
+    """Current entities: id, type, lastrevid, origin ('dump' or 'feed'), line_id, and their content.
 
     A full outer join of two tables with one row per id, so it cannot skew.
     """
@@ -66,7 +66,7 @@ def apply_feed(dump: DataFrame, feed: DataFrame) -> DataFrame:
         F.col("type").alias("d_type"),
         F.col("lastrevid").alias("d_rev"),
         "line_id",
-        F.col("entity").alias("d_entity"),
+        F.col(content).alias("d_content"),
     )
     joined = d.join(feed, "id", "full")
     from_feed = F.col("is_delete").isNotNull()
@@ -76,12 +76,12 @@ def apply_feed(dump: DataFrame, feed: DataFrame) -> DataFrame:
         F.when(from_feed, F.col("lastrevid")).otherwise(F.col("d_rev")).alias("lastrevid"),
         F.when(from_feed, F.lit("feed")).otherwise(F.lit("dump")).alias("origin"),
         F.when(from_feed, F.lit(None).cast("bigint")).otherwise(F.col("line_id")).alias("line_id"),
-        F.when(from_feed, F.col("entity")).otherwise(F.col("d_entity")).alias("entity"),
+        F.when(from_feed, F.col(content)).otherwise(F.col("d_content")).alias(content),
     )
 
 
-def current_items(current: DataFrame, weighted: DataFrame, site: str = "enwiki") -> DataFrame:
-    """Current items joined to weighted page lines by exact English-wiki title.
+def current_items(current: DataFrame, weighted: DataFrame) -> DataFrame:
+    """Current items joined to weighted page lines by exact English-wiki title, which `current` has as ``title``.
 
     One row per pair: id, lastrevid, wid, title, weight (the page's).
     Deleted items and superseded revisions give none; repeated page lines
@@ -89,7 +89,7 @@ def current_items(current: DataFrame, weighted: DataFrame, site: str = "enwiki")
     """
     keys = (
         current.filter(F.col("type") == ITEM)
-        .select("id", "lastrevid", enwiki_title(F.col("entity"), site).alias("title"))
+        .select("id", "lastrevid", "title")
         .filter(F.col("title").isNotNull())
     )
     return weighted.select("wid", "title", "weight").join(keys, "title").select(

@@ -128,6 +128,17 @@ def source_id(entity: Column) -> Column:
     return _text_or(J.field(entity, "$.id"), NO_SOURCE_ID)
 
 
+def relationship_list(entity: Column) -> Column:
+    """An item's relationships as ``struct(src, targets)``, much smaller than its record."""
+    return F.struct(source_id(entity).alias("src"), statement_targets(entity).alias("targets"))
+
+
+def list_relationships(items: DataFrame, column: str) -> DataFrame:
+    """One row (src, dest, property) per relationship in a column of `relationship_list`."""
+    rows = items.select(f"{column}.src", F.explode(f"{column}.targets").alias("_r"))
+    return rows.select("src", "_r.dest", "_r.property")
+
+
 def extract_relationships(entities: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The relationships output: src, dest, property per item-valued main snak.
 

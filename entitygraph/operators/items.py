@@ -124,8 +124,9 @@ def item_join_coverage(items: DataFrame, weighted: DataFrame) -> DataFrame:
     is ``no_key``, ``matched`` (some page line has exactly the title),
     ``near_match`` (only a normalised title matches) or ``unmatched``;
     ``pairs`` counts the page lines the items join and ``weight`` sums their
-    weights. Page lines are first reduced to one row per title, so the
-    join with the items cannot skew on a title repeated on many lines.
+    weights. Page lines and items are first reduced to one row per title, so
+    the joins cannot skew, neither on a title repeated on many lines nor on the
+    items without a key.
     """
     per_title = weighted.groupBy("title").agg(
         F.count(F.lit(1)).alias("_pairs"), F.sum("weight").alias("_weight")
@@ -136,7 +137,8 @@ def item_join_coverage(items: DataFrame, weighted: DataFrame) -> DataFrame:
         .withColumn("_near", F.lit(True))
     )
     joined = (
-        items.select("title")
+        items.groupBy("title")
+        .agg(F.count(F.lit(1)).alias("_items"))
         .join(per_title, "title", "left")
         .withColumn("_norm", normalized_title(F.col("title")))
         .join(norms, "_norm", "left")
@@ -148,7 +150,7 @@ def item_join_coverage(items: DataFrame, weighted: DataFrame) -> DataFrame:
         .otherwise(F.lit("unmatched"))
     )
     return joined.groupBy(outcome.alias("outcome")).agg(
-        F.count(F.lit(1)).alias("items"),
-        F.coalesce(F.sum("_pairs"), F.lit(0)).cast("bigint").alias("pairs"),
-        F.coalesce(F.sum("_weight"), F.lit(0.0)).alias("weight"),
+        F.sum("_items").alias("items"),
+        F.coalesce(F.sum(F.col("_items") * F.col("_pairs")), F.lit(0)).cast("bigint").alias("pairs"),
+        F.coalesce(F.sum(F.col("_items") * F.col("_weight")), F.lit(0.0)).alias("weight"),
     )

@@ -50,7 +50,7 @@ def resolve_links(
     line carries that title. The link's own ``wid`` becomes ``src``. Hub
     titles draw a large share of all links, so the `hot` most-linked targets
     (by rows, or by the sum of `weight`) are resolved through a bounded
-    broadcast and their links salted over the shuffle
+    broadcast and their links stay out of the shuffle
     (`entitygraph.operators.skew.lookup`).
     """
     table = index.select(F.col("title").alias("target"), F.col("wid").alias("_dst"))
@@ -63,6 +63,16 @@ def resolve_links(
     )
 
 
+def linked_vertices(pages: DataFrame, index: DataFrame) -> DataFrame:
+    """Page ids that are an end of some link (column wid, repeats possible), 0 for unknown titles.
+
+    Targets are reduced to distinct titles before they are looked up.
+    """
+    targets = pages.select(F.explode("targets").alias("title")).distinct().join(index, "title", "left")
+    sources = pages.filter(F.size("targets") > 0).select("wid")
+    return sources.union(targets.select(F.coalesce("wid", F.lit(DEAD_VERTEX).cast("bigint"))))
+
+
 def link_counts(links: DataFrame) -> DataFrame:
     """Links aggregated to (wid, target, links) before any lookup.
 
@@ -116,13 +126,13 @@ def dead_links(links: DataFrame, pages: DataFrame) -> DataFrame:
 
     A target is dead when no readable page line carries exactly that title.
     ``links`` counts every link to it; ``pages`` counts distinct linking wid.
-    Links are pre-aggregated per (wid, target) before the anti-join.
+    Links are counted per target before the anti-join, which then has one row per title on each side.
     """
     titles = pages.select(F.col("title").alias("target")).distinct()
-    per_page = link_counts(links).join(titles, "target", "left_anti")
-    return per_page.groupBy("target").agg(
+    per_target = link_counts(links).groupBy("target").agg(
         F.sum("links").alias("links"), F.count(F.lit(1)).alias("pages")
     )
+    return per_target.join(titles, "target", "left_anti")
 
 
 def duplicate_page_titles(pages: DataFrame) -> DataFrame:

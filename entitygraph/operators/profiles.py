@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from entitygraph.operators.skew import lookup
+
 # Log2 of the HLL sketch's bucket count: about 0.4% relative standard error,
 # so the 2% bound is some five standard deviations away.
 SIZE_SKETCH_LG_K = 16
@@ -46,9 +48,13 @@ def top_relationship_targets(rels: DataFrame, n: int = 50) -> DataFrame:
 
 
 def dangling_relationships(rels: DataFrame, entity_ids: DataFrame) -> DataFrame:
-    """Relationships whose dest is no entity id of the dump, repeats kept."""
+    """Relationships whose dest is no entity id of the dump, repeats kept.
+
+    Hub items are the dest of many relationships; these stay out of the shuffle.
+    """
     known = entity_ids.select(F.col("id").alias("dest")).filter(F.col("dest").isNotNull()).distinct()
-    return rels.join(known, "dest", "left_anti").select("src", "dest", "property")
+    found = lookup(rels, known.withColumn("known", F.lit(True)), "dest")
+    return found.filter(F.col("known").isNull()).select("src", "dest", "property")
 
 
 def approx_distinct(df: DataFrame, column: str, measure: str) -> DataFrame:

@@ -4,11 +4,10 @@ Link targets (hub pages) and page ids (a page exported on many lines) are
 skewed on purpose: a few keys may carry a third of all rows. A plain shuffled
 join sends all rows of such a key to one reducer. Here the `hot` most
 frequent keys of the probing side are found first (a map-side-combined count
-and a distributed top-k, so a table of at most `hot` rows), their rows of
-the lookup table are broadcast (one row per key, so at most `hot` rows), and
-the probing rows of those keys get a salted join key that no lookup row has,
-so they spread over the shuffle of the remaining lookup. Every other row is
-resolved by the shuffled equi-join.
+and a distributed top-k, so a table of at most `hot` rows) and their rows of
+the lookup table are broadcast (one row per key, so at most `hot` rows). Rows
+of those keys, and rows without a key, are answered where they are; only the
+others are shuffled.
 """
 
 from __future__ import annotations
@@ -17,13 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEYS = 1000
-SALT = 64
 
 
 def hot_keys(df: DataFrame, key: str, k: int = HOT_KEYS, weight: str | None = None) -> DataFrame:
-    """The `k` most frequent values of `key` (by rows, or by the sum of `weight`)."""
+    """The `k` most frequent values of `key` (by rows, or by the sum of `weight`); ties by key."""
     n = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    return df.groupBy(key).agg(n.alias("_n")).orderBy(F.desc("_n")).limit(k).select(key)
+    return df.groupBy(key).agg(n.alias("_n")).orderBy(F.desc("_n"), key).limit(k).select(key)
 
 
 def lookup(
@@ -32,28 +30,13 @@ def lookup(
     """`facts` left-joined to `table` on `key`; `table` must hold one row per key.
 
     Returns every column of `facts` plus the other columns of `table` (NULL
-    where no row matches), one row per fact.
+    where no row matches), one row per fact. `facts` is read several times,
+    so it should be a stored table or cheap to derive from one.
     """
-    values = [c for c in table.columns if c != key]
     if not hot:
         return facts.join(table, key, "left")
-    hot_rows = F.broadcast(
-        hot_keys(facts, key, hot, weight)
-        .join(table, key, "left")
-        .select(key, F.lit(True).alias("_hot"), *[F.col(c).alias(f"_hot_{c}") for c in values])
-    )
-    tagged = facts.join(hot_rows, key, "left")
-    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-    salt = F.when(is_hot, F.pmod(F.xxhash64(*facts.columns), F.lit(SALT))).otherwise(F.lit(0))
-    # One struct key, so the salt is part of the shuffle's hash and no table
-    # row (whose key has hot = false) matches a hot fact.
-    keyed = tagged.withColumn("_k", F.struct(F.col(key).alias("v"), is_hot.alias("h"), salt.cast("int").alias("s")))
-    dims = table.select(
-        F.struct(F.col(key).alias("v"), F.lit(False).alias("h"), F.lit(0).alias("s")).alias("_k"),
-        *[F.col(c).alias(f"_cold_{c}") for c in values],
-    )
-    joined = keyed.join(dims, "_k", "left")
-    return joined.select(
-        *facts.columns,
-        *[F.coalesce(F.col(f"_hot_{c}"), F.col(f"_cold_{c}")).alias(c) for c in values],
-    )
+    hot_rows = hot_keys(facts, key, hot, weight).join(table, key, "left").withColumn("_hot", F.lit(True))
+    tagged = facts.join(F.broadcast(hot_rows), key, "left")
+    answered = F.col("_hot").isNotNull() | F.col(key).isNull()
+    rest = tagged.where(~answered).select(*facts.columns).join(table, key, "left")
+    return tagged.where(answered).drop("_hot").unionByName(rest)

@@ -11,7 +11,7 @@ Defaults: languages en and zh, PageRank tolerance 0.01, join site enwiki.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entitygraph.operators import current as C
@@ -85,6 +85,13 @@ def explode_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.explode_links(_pages(spark, tables_dir))
 
 
+def _stored(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
+    """Writes an intermediate table that is read more than once, and reads it back."""
+    path = new_scratch_dir(spark, name)
+    frame.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _staged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.stage_pages(T.read_page_lines(spark, tables_dir), new_scratch_dir(spark, "pages"))
 
@@ -112,7 +119,7 @@ def graph_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dead_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link targets no readable page carries, with link and page counts."""
-    pages = _pages(spark, tables_dir)
+    pages = _staged_pages(spark, tables_dir)
     return L.dead_links(L.explode_links(pages), pages)
 
 
@@ -123,7 +130,7 @@ def duplicate_page_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_link_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link targets receiving at least one percent of all links."""
-    return L.top_link_targets(L.explode_links(_pages(spark, tables_dir)), 0.01)
+    return L.top_link_targets(L.explode_links(_staged_pages(spark, tables_dir)), 0.01)
 
 
 def pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,7 +203,7 @@ def _relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def relationship_property_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Relationships, sources and targets per property."""
-    return PR.relationship_property_counts(_relationships(spark, tables_dir))
+    return PR.relationship_property_counts(_stored(spark, _relationships(spark, tables_dir), "relationships"))
 
 
 def top_relationship_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,30 +211,35 @@ def top_relationship_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PR.top_relationship_targets(_relationships(spark, tables_dir), 50)
 
 
+def _related_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of all entities, and the relationships of items, from one pass over the dump: id, related."""
+    related = F.when(F.col("type") == SE.ITEM, E.relationship_list(F.col("entity"))).alias("related")
+    return _stored(spark, _entities(spark, tables_dir).select("id", related), "related-entities")
+
+
 def dangling_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Relationships whose target is no entity of the dump."""
-    entities = _entities(spark, tables_dir)
-    return PR.dangling_relationships(E.extract_relationships(entities), entities.select("id"))
+    entities = _related_entities(spark, tables_dir)
+    return PR.dangling_relationships(E.list_relationships(entities, "related"), entities.select("id"))
 
 
 def graph_size_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct counts of titles, vertices, entity ids and targets."""
     pages = _staged_pages(spark, tables_dir)
-    edges = _edges(pages)
-    vertices = edges.select(F.explode(F.array("src", "dst")).alias("wid"))
-    entities = _entities(spark, tables_dir)
+    entities = _related_entities(spark, tables_dir)
     return PR.graph_size_estimate(
         pages.select("title"),
-        vertices,
+        L.linked_vertices(pages, L.title_index(pages)),
         entities.select("id"),
-        E.extract_relationships(entities).select("dest"),
+        E.list_relationships(entities, "related").select("dest"),
     )
 
 
 def unmatched_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed items whose title no readable page carries, with a near-match hint."""
     keys = E.item_title_keys(_entities(spark, tables_dir))
-    return I.unmatched_items(keys, L.page_titles(_pages(spark, tables_dir)))
+    titles = _stored(spark, L.page_titles(_pages(spark, tables_dir)), "titles")
+    return I.unmatched_items(keys, titles)
 
 
 def pages_without_item(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,12 +274,7 @@ def _export(spark: SparkSession, name: str, frame: DataFrame, topic: str, broker
 
 def export_properties(spark: SparkSession, tables_dir: str, brokers: str | None = None) -> DataFrame:
     """Cleaned property records, written as JSON lines and sent to topic properties."""
-    scratch = new_scratch_dir(spark, "export-properties")
-    entities = B.stage_entities(T.read_entity_lines(spark, tables_dir), scratch)
-    rows = E.property_records(entities)
-    staged = f"{scratch}/rows"
-    rows.write.parquet(staged)
-    rows = spark.read.parquet(staged)
+    rows = _stored(spark, E.property_records(_entities(spark, tables_dir)), "export-properties")
     _export(spark, "properties", rows.select(F.col("record").alias("value")), "properties", brokers)
     return rows
 
@@ -286,13 +293,8 @@ def export_relationships(spark: SparkSession, tables_dir: str, brokers: str | No
 
 def export_items(spark: SparkSession, tables_dir: str, brokers: str | None = None) -> DataFrame:
     """Weighted items, written as JSON lines and sent to topic items."""
-    scratch = new_scratch_dir(spark, "export-items")
-    ranked = ranked_pages(spark, tables_dir)
-    entities = B.stage_entities(T.read_entity_lines(spark, tables_dir), scratch)
-    rows = I.item_records(ranked.weighted, E.keyed_items(entities))
-    staged = f"{scratch}/rows"
-    rows.write.parquet(staged)
-    rows = spark.read.parquet(staged)
+    keyed = E.keyed_items(_entities(spark, tables_dir))
+    rows = _stored(spark, I.item_records(ranked_pages(spark, tables_dir).weighted, keyed), "export-items")
     _export(spark, "items", rows.select(F.col("record").alias("value")), "items", brokers)
     return rows
 
@@ -338,11 +340,16 @@ def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SF.broken_messages(T.read_entity_feed(spark, tables_dir)).drop("msg_time")
 
 
-def current_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current revision of every entity, with the entity record."""
-    dump = C.dump_heads(_entities(spark, tables_dir))
-    feed = C.feed_heads(SF.parse_messages(SF.distinct_messages(T.read_entity_feed(spark, tables_dir))))
-    return C.apply_feed(dump, feed)
+def current_revisions(spark: SparkSession, tables_dir: str, name: str, content: Column) -> DataFrame:
+    """The current revision of every entity, with `content`, taken from its record, as column `name`."""
+    dump = _entities(spark, tables_dir).withColumn(name, content)
+    feed = SF.parse_messages(SF.distinct_messages(T.read_entity_feed(spark, tables_dir))).withColumn(name, content)
+    return C.apply_feed(C.dump_heads(dump, name), C.feed_heads(feed, name), name)
+
+
+def current_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current revision of every entity, with its English-wiki title."""
+    return current_revisions(spark, tables_dir, "title", SE.enwiki_title(F.col("entity")))
 
 
 def apply_entity_feed(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
@@ -360,12 +367,13 @@ def apply_entity_feed(spark: SparkSession, tables_dir: str, table: str | None =
 
 def current_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Relationships of the current revision of every item."""
-    return E.extract_relationships(current_entities(spark, tables_dir))
+    current = current_revisions(spark, tables_dir, "related", E.relationship_list(F.col("entity")))
+    return E.list_relationships(E.select_items(current), "related")
 
 
 def current_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current items joined to weighted pages by English-wiki title."""
-    return C.current_items(current_entities(spark, tables_dir), ranked_pages(spark, tables_dir).weighted)
+    return C.current_items(current_titles(spark, tables_dir), ranked_pages(spark, tables_dir).weighted)
 
 
 def stream_feed_relationships(spark: SparkSession, tables_dir: str, brokers: str | None = None) -> DataFrame:

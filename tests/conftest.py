@@ -1,13 +1,7 @@
-"""Shared Spark session and table fixtures.
-
-The folder holding the ``sf0.001``, ``sf0.01`` and ``sf0.1`` tables (and the
-``odd`` copy with nulls, repeated rows and repeated keys) comes from the
-TEST_DATA_DIR environment variable.
-"""
+"""The Spark session that all tests share."""
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -19,16 +13,6 @@ if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
 
-def data_dir(name: str) -> str:
-    base = os.environ.get("TEST_DATA_DIR")
-    if not base:
-        pytest.skip("TEST_DATA_DIR is not set")
-    path = Path(base) / name
-    if not path.exists():
-        pytest.skip(f"{path} does not exist")
-    return str(path)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession
@@ -46,7 +30,3 @@ def spark():
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     yield session
-
-
-def read_rows(spark, tables_dir: str, name: str) -> list[dict]:
-    return [r.asDict() for r in spark.read.parquet(f"{tables_dir}/{name}.parquet").collect()]

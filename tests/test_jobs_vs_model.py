@@ -12,7 +12,7 @@ from collections import Counter
 import pytest
 
 import model as M
-from conftest import data_dir, read_rows
+from table_files import data_dir, read_rows
 from entitygraph.operators import current as C
 from entitygraph.operators import entities as E
 from entitygraph.operators import items as I
@@ -337,7 +337,7 @@ def test_apply_feed_and_current_outputs(spark, tables, ranked, model_weights):
         for _l, wid, title, w in M.rank_pages(ps, weights)
         for i, lr in by_title.get(title, [])
     ]
-    got = C.current_items(catalog.current_entities(spark, tables["dir"]), ranked.weighted)
+    got = C.current_items(catalog.current_titles(spark, tables["dir"]), ranked.weighted)
     assert_rows(collect(got), expected)
 
 

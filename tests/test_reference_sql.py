@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from table_files import data_dir
 from entitygraph.plans import catalog, reference_sql
 from test_jobs_vs_model import assert_rows
 

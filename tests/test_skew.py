@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from entitygraph.operators.skew import hot_keys, lookup
+from entitygraph.session import session_conf
 
 
 def test_lookup_with_a_dominant_key(spark):
@@ -18,8 +21,14 @@ def test_lookup_with_a_dominant_key(spark):
     assert [r.key for r in hot_keys(f, "key", 1).collect()] == [1]
 
 
-def test_hot_rows_spread_over_the_shuffle(spark):
-    f = spark.createDataFrame([(i, 1) for i in range(200)], "row long, key long")
-    t = spark.createDataFrame([(1, "one")], "key long, value string")
-    plan = lookup(f, t, "key", 1)._jdf.queryExecution().executedPlan().toString()
-    assert "hashpartitioning(_k" in plan or "BroadcastHashJoin" in plan
+def test_hot_rows_stay_out_of_the_shuffle(spark):
+    facts = [(i, 1 if i % 2 else None if i % 4 else i) for i in range(800)]
+    f = spark.createDataFrame(facts, "row long, key long").repartition(8, "row")
+    t = spark.createDataFrame([(k, "v") for k in range(800)], "key long, value string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_conf(spark, settings):
+        parts = lookup(f, t, "key", 1).groupBy(F.spark_partition_id()).count().collect()
+        plain = lookup(f, t, "key", 0).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(n for _, n in parts) == len(facts)
+    assert max(n for _, n in plain) >= 400
+    assert max(n for _, n in parts) < 150
