@@ -22,6 +22,7 @@ from entitygraph.llm.components import connected_components, forest
 from entitygraph.llm.joins import bounded_broadcast
 from entitygraph.llm.pieces import slices
 from entitygraph.llm.shingles import band_keys, overlaps, similarities
+from entitygraph.operators.skew import lookup
 from entitygraph.session import new_scratch_dir
 
 SIMILARITY = 0.8
@@ -161,11 +162,14 @@ def group_documents(
     for step, links in enumerate(compare_rest(grouped, texts), 1):
         links.write.parquet(f"{path}/links/step={step}")
     groups = with_groups(equal.withColumnRenamed("first", "row"), spark.read.parquet(f"{path}/links"))
-    ids = signed.select("row", "doc_id", "digest").join(groups.select("digest", "grp"), "digest", "left")
-    ids = ids.select("row", "doc_id", F.coalesce("grp", "row").alias("grp"))
+    groups.select("digest", "grp").write.parquet(f"{path}/groups")
+    # Copies of one text, and the texts of one group, may be a large part of all rows.
+    ids = lookup(signed.select("row", "doc_id", "digest"), spark.read.parquet(f"{path}/groups"), "digest")
+    ids.select("row", "doc_id", F.coalesce("grp", "row").alias("grp")).write.parquet(f"{path}/ids")
+    ids = spark.read.parquet(f"{path}/ids")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     heads = ids.groupBy("grp").agg(F.min("doc_id").alias("group_id"), F.min(order).getField("row").alias("head"))
-    marked = ids.join(heads, "grp").select("row", "doc_id", "group_id", (F.col("row") == F.col("head")).alias("kept"))
+    marked = lookup(ids, heads, "grp").select("row", "doc_id", "group_id", (F.col("row") == F.col("head")).alias("kept"))
     return signed.select("row", "doc"), marked
 
 
