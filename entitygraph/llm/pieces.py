@@ -3,7 +3,8 @@
 Natural text repeats its words, so per-word results (token ids, hashes,
 language scores) are computed once for each distinct piece and then gathered
 for every occurrence. Memory stays bounded: a numbering that has grown too
-large is started afresh between slices of texts.
+large is started afresh between slices of texts, and a process that turns to
+another kind of work gives up the numbering of the one before.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ SPACED_WORDS = re.compile(
 MAX_PIECES = 1_000_000
 MAX_CHARS = 32_000_000
 #: Characters of text that are worked on at once.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 
 
 class Numbering(dict):
@@ -46,6 +47,9 @@ class PieceTable:
     first axis follows them, or (lengths, values) where results are ragged.
     """
 
+    #: The only table of this process that holds results.
+    current: PieceTable | None = None
+
     def __init__(
         self,
         resolve: Callable[[list[str]], np.ndarray | tuple[np.ndarray, np.ndarray]],
@@ -63,6 +67,10 @@ class PieceTable:
 
     def number(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         """The piece numbers of all texts in a row, and how many belong to each text."""
+        if PieceTable.current is not self:
+            if PieceTable.current is not None:
+                PieceTable.current.clear()
+            PieceTable.current = self
         if len(self.numbers) > MAX_PIECES or self.chars > MAX_CHARS:
             self.clear()
         look_up, split = self.numbers.__getitem__, self.split
