@@ -18,8 +18,9 @@ from entitygraph.session import new_scratch_dir
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in which no language is found; lang becomes the language found."""
     model = languages.train(docs, F.col("text"), F.col("lang"))
-    found = docs.withColumn("lang", languages.identify(F.col("text"), model).getField("lang"))
-    return found.where(F.col("lang") != languages.UNKNOWN)
+    # The generator keeps the filter from being moved below the model, which would then run twice.
+    lang = F.explode(F.array(languages.identify(F.col("text"), model).getField("lang"))).alias("lang")
+    return docs.drop("lang").select("*", lang).select(docs.columns).where(F.col("lang") != languages.UNKNOWN)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
