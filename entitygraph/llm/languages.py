@@ -39,19 +39,22 @@ def train(
 ) -> bytes:
     """Fits a model on labelled texts: log frequencies of words and n-grams by language.
 
-    Rows without text or language are left out. Per language, about
-    ``docs_per_language`` texts are drawn by the hash of the text. The model
+    Rows without text or language are left out, and copies of a text count
+    once per language. Per language, about ``docs_per_language`` different
+    texts are drawn by the hash of the text, or all if there are fewer. The model
     keeps the ``max_words`` words and ``max_grams`` n-grams with the highest
     share in any language, so its size has a bound however large the corpus.
     """
     labelled = docs.select(text.alias("text"), lang.alias("lang")).dropna()
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    # Counted by hash, so that no texts are shuffled.
+    counted = labelled.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("n"))
+    sizes = {row["lang"]: row["n"] for row in counted.collect()}
     if not sizes:
         return json.dumps({"languages": [], "words": {}, "grams": {}}).encode()
     share = F.create_map(*[F.lit(v) for name, n in sizes.items() for v in (name, docs_per_language / n)])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
-    terms = labelled.where(drawn).select("lang", words.alias("term"))
+    terms = labelled.where(drawn).distinct().select("lang", words.alias("term"))
     counts = terms.groupBy("lang", "term").agg(F.count("*").alias("n"))
     padded = F.concat(F.lit(" "), F.col("term"), F.lit(" "))
     grams = F.expr(

@@ -38,6 +38,18 @@ def test_languages_held_out(spark):
     assert all(row["lang"] == row["f"]["lang"] and 0 <= row["f"]["score"] <= 1 for row in found)
 
 
+def test_languages_of_many_copies_are_learned(spark):
+    copied = {"aa": "lomi ratu mira", "bb": "gekzun fipwost", "cc": "hadde vöxli"}
+    rows = [(lang, text) for lang, text in copied.items() for _ in range(400)] + [("dd", f"sprok{i} quen") for i in range(40)]
+    table = spark.createDataFrame(rows, "lang string, text string")
+    model = languages.train(table, F.col("text"), F.col("lang"), docs_per_language=4)
+    found = table.distinct().select("lang", languages.identify(F.col("text"), model).alias("f")).collect()
+    assert all(row["lang"] == row["f"]["lang"] for row in found)
+    # Copies neither add to a language's words nor take the place of other texts.
+    once = languages.train(table.distinct(), F.col("text"), F.col("lang"), docs_per_language=4)
+    assert model == once
+
+
 def test_near_duplicates_match_brute_force(spark):
     draw = random.Random(7)
     base = [" ".join(f"w{draw.randrange(500)}" for _ in range(80)) for _ in range(12)]
