@@ -16,8 +16,14 @@ from entitygraph.session import new_scratch_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in which no language is found; lang becomes the language found."""
+    """Drops documents in which no language is found; lang becomes the language found.
+
+    If no document is labelled, there are no languages to tell apart: all
+    documents with letters stay, and lang becomes ``und``.
+    """
     model = languages.train(docs, F.col("text"), F.col("lang"))
+    if model == languages.NOTHING_LEARNED:
+        return docs.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.lit(languages.UNKNOWN))
     # The generator keeps the filter from being moved below the model, which would then run twice.
     lang = F.explode(F.array(languages.identify(F.col("text"), model).getField("lang"))).alias("lang")
     return docs.drop("lang").select("*", lang).select(docs.columns).where(F.col("lang") != languages.UNKNOWN)

@@ -25,6 +25,8 @@ UNKNOWN = "und"
 MAX_GRAM = 5
 #: Letters only, in lower case.
 WORDS = re.compile(r"[^\W\d_]+")
+#: The model of a corpus without labels.
+NOTHING_LEARNED = json.dumps({"languages": [], "words": {}, "grams": {}}).encode()
 #: Added to the rarest term's negative log frequency for terms that a language lacks.
 PENALTY = 1.0
 
@@ -44,13 +46,14 @@ def train(
     texts are drawn by the hash of the text, or all if there are fewer. The model
     keeps the ``max_words`` words and ``max_grams`` n-grams with the highest
     share in any language, so its size has a bound however large the corpus.
+    Without any labelled text it is ``NOTHING_LEARNED``.
     """
     labelled = docs.select(text.alias("text"), lang.alias("lang")).dropna()
     # Counted by hash, so that no texts are shuffled.
     counted = labelled.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("n"))
     sizes = {row["lang"]: row["n"] for row in counted.collect()}
     if not sizes:
-        return json.dumps({"languages": [], "words": {}, "grams": {}}).encode()
+        return NOTHING_LEARNED
     share = F.create_map(*[F.lit(v) for name, n in sizes.items() for v in (name, docs_per_language / n)])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
