@@ -71,7 +71,13 @@ def compare_block(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
 
 
 def link_vectors(
-    spark: SparkSession, table: DataFrame, vec_id: Column, vector: Column, label: Column, threshold: float
+    spark: SparkSession,
+    table: DataFrame,
+    vec_id: Column,
+    vector: Column,
+    label: Column,
+    threshold: float,
+    per_pivot: int = PER_PIVOT,
 ) -> DataFrame:
     """Links all vectors of equal label whose cosine is at least ``threshold``.
 
@@ -80,7 +86,9 @@ def link_vectors(
     Equal vectors are compared once and counted as often as they occur.
     Vectors that are null, empty or zero, or have null or non-finite
     components, and those without label, link with nothing, nor do vectors of
-    different lengths. ``threshold`` must be above 0.
+    different lengths. ``threshold`` must be above 0. There is one pivot for
+    every ``per_pivot`` distinct vectors, up to ``MAX_PIVOTS``; the result does
+    not depend on it.
     """
     path = new_scratch_dir(spark, "vectors")
     rows = table.select(vec_id.cast("long").alias("vec_id"), vector.alias("vector"), label.alias("label"))
@@ -94,7 +102,7 @@ def link_vectors(
     sizes = distinct.groupBy(F.size("vector").alias("size")).count().collect()
     pivots = {}
     for size, n in sizes:
-        most = min(MAX_PIVOTS, -(-n // PER_PIVOT))
+        most = min(MAX_PIVOTS, -(-n // per_pivot))
         drawn = distinct.where(F.size("vector") == size).orderBy(F.xxhash64("vector"), "key").limit(most)
         matrix, norms = to_matrix(drawn.select("vector").toPandas()["vector"])
         pivots[size] = matrix / norms[:, None]

@@ -98,6 +98,22 @@ def test_vectors(spark):
     assert found == dict(enumerate(near.sum(axis=1) - 1)) | {i: 0 for i in (90, 91, 92, 93, 94, 99)}
 
 
+def test_vectors_in_several_cells(spark):
+    numbers = np.random.default_rng(11)
+    # Points along an arc, so that many links cross from one cell to another, and others far from it.
+    angles = np.sort(numbers.uniform(0, 1.5, 150))
+    arc = np.stack([np.cos(angles), np.sin(angles), *numbers.normal(size=(2, 150)) * 0.05], axis=1)
+    vectors = np.concatenate([arc, numbers.normal(size=(150, 4))])
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    near = unit @ unit.T >= 0.995
+    root = np.arange(300)
+    while (lower := np.where(near, root, 300).min(axis=1)).tolist() != root.tolist():
+        root = lower
+    found = link_vectors(spark, table, F.col("vec_id"), F.col("embedding"), F.col("label"), 0.995, per_pivot=15).collect()
+    assert {row["vec_id"]: (row["n_links"], row["component_id"]) for row in found} == dict(enumerate(zip(near.sum(axis=1) - 1, root)))
+
+
 def test_archives(spark):
     long_page = "<p>" + "é" * 200
     pages = [(1, "http://a/ b", long_page), (2, None, long_page), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (None, "u", "x")]
