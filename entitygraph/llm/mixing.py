@@ -94,7 +94,7 @@ def round_copies(group: pd.DataFrame, most: int) -> pd.DataFrame:
         n = min(most, max(0, round(owed / size))) if size else 0
         owed -= n * size
         copies.append(n)
-    return ordered.assign(copies=copies)[["row", "doc_id", "number", "size", "copies"]]
+    return ordered.assign(copies=copies)[["row", "doc_id", "number", "size", "rate", "copies"]]
 
 
 def measure(doc_id: Column, source: Column, text: Column) -> list[Column]:
@@ -148,7 +148,7 @@ def mix_measured(spark: SparkSession, sized: DataFrame, growth: float, most: int
     schema = "source string, number int, n long, source_size long, target double"
     named = F.broadcast(spark.createDataFrame(rows, schema))
     numbered = sized.alias("d").join(named.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
-    numbered = numbered.select("row", "doc_id", "size", "tie", "number", "n")
+    numbered = numbered.select("row", "doc_id", "size", "tie", "number", "n", "source_size")
     numbered.groupBy("number", "size").agg(F.count("*").alias("n")).write.parquet(f"{path}/histogram")
     dual = balance(spark.read.parquet(f"{path}/histogram"), sources)
     mean = (sources["size"] / sources["n"]).to_numpy(float)
@@ -156,10 +156,23 @@ def mix_measured(spark: SparkSession, sized: DataFrame, growth: float, most: int
     solved = F.broadcast(spark.createDataFrame(exponents, "number int, a double, b double, mean double"))
     # Rounded, so that the order in which Spark adds up sums cannot change a copy.
     rate = F.round(F.least(F.exp(F.col("a") + F.col("b") * F.col("size") / F.col("mean")), F.lit(float(most))), 7)
+    rated = numbered.join(solved, "number").withColumn("rate", rate)
+    rounded = "row long, doc_id long, number int, size long, rate double, copies int"
+    # A document with more words than a stratum has on average cannot be made up for in its own. There is less
+    # than one per stratum; they are rounded first, and all other documents of the source make up for them.
+    heavy = F.col("size") > STRATUM * F.col("source_size") / F.col("n")
+    needed = ["row", "doc_id", "tie", "number", "size", "rate"]
+    rated.where(heavy).select(needed).groupBy("number").applyInPandas(
+        lambda group: round_copies(group, most), rounded
+    ).write.parquet(f"{path}/heavy")
+    heavy_copies = spark.read.parquet(f"{path}/heavy")
+    owed = F.sum((F.col("rate") - F.col("copies")) * F.col("size")).alias("owed")
+    left = heavy_copies.groupBy("number").agg(owed, F.sum("size").alias("heavy_size"))
+    change = F.coalesce(F.try_divide("owed", F.col("source_size") - F.col("heavy_size")), F.lit(0.0))
+    rate = F.round(F.least(F.greatest(F.col("rate") + change, F.lit(0.0)), F.lit(float(most))), 7)
     stratum = F.pmod(F.xxhash64("doc_id", "tie"), F.ceil(F.col("n") / STRATUM))
-    rated = numbered.join(solved, "number").withColumns({"rate": rate, "stratum": stratum})
-    rated = rated.select("row", "doc_id", "tie", "number", "size", "rate", "stratum")
-    copies = rated.groupBy("number", "stratum").applyInPandas(
-        lambda group: round_copies(group, most), "row long, doc_id long, number int, size long, copies int"
+    light = rated.where(~heavy).join(F.broadcast(left), "number", "left").withColumns({"rate": rate, "stratum": stratum})
+    copies = light.select(*needed, "stratum").groupBy("number", "stratum").applyInPandas(
+        lambda group: round_copies(group, most), rounded
     )
-    return copies.join(named, "number").select("row", "doc_id", "source", "size", "source_size", "target", "copies")
+    return copies.union(heavy_copies).join(named, "number").select("row", "doc_id", "source", "size", "source_size", "target", "copies")

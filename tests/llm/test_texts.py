@@ -104,6 +104,15 @@ def test_mix_meets_targets(spark):
     assert repeated.columns == table.columns and repeated.count() == sum(row["copies"] for row in found)
 
 
+def test_mix_makes_up_for_a_very_long_document(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "STRATUM", 50)
+    rows = [(i, "a", "w " * (1 + i % 5)) for i in range(1000)] + [(1000, "a", "w " * 1001)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = mixing.mix(spark, table, F.col("doc_id"), F.col("source"), F.col("text")).collect()
+    assert len(found) == len(rows)
+    assert abs(sum(row["copies"] * row["size"] for row in found) - found[0]["target"]) < 20
+
+
 def test_targets_are_reshared():
     assert mixing.share_targets({"a": 10, "b": 100, None: 100}, 315, 2) == {"a": 20, "b": pytest.approx(590 / 3), None: pytest.approx(295 / 3)}
     assert mixing.share_targets({}, 0, 2) == {}
