@@ -2,7 +2,8 @@
 
 Documents without a recognisable language go, one document of each group of
 near-duplicates stays, sources are mixed to their target weights, and what is
-left is encoded. Each stage reads what the one before it has written.
+left is encoded, and decoded to see that nothing is lost. Each stage reads what
+the one before it has written.
 """
 
 from __future__ import annotations
@@ -40,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document of the mix."""
-    ids = byte_bpe.encode(F.col("text"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    """Token ids of every document of the mix; an error if they do not decode to its text."""
+    ids = byte_bpe.encode(F.col("text"), tokenizer_file("byte_bpe_multi_50k.tiktoken"), check=True)
     return docs.select("doc_id", "lang", "source", ids.alias("ids"))
 
 

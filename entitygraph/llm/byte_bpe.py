@@ -102,11 +102,26 @@ def token_bytes(content: bytes) -> tuple[np.ndarray, np.ndarray]:
     return offsets, np.frombuffer(b"".join(tokens), np.uint8)
 
 
-def encode(text: Column, ranks_path: str) -> Column:
+def decode_ids(content: bytes, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and where each text's begin; ``lengths`` has the ids of each text."""
+    decoded, sizes = gather(*token_bytes(content), ids.astype(np.int64))
+    return decoded, np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(lengths)])]
+
+
+def check_decoded(content: bytes, texts: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+    """Raises an error unless the ids of each text decode to that text."""
+    decoded, ends = decode_ids(content, ids, lengths)
+    encoded = [text.encode() for text in texts]
+    if np.diff(ends).tolist() != list(map(len, encoded)) or decoded.tobytes() != b"".join(encoded):
+        raise ValueError("token ids do not decode to their text")
+
+
+def encode(text: Column, ranks_path: str, check: bool = False) -> Column:
     """The token ids of each whole text as an array of int; no special tokens.
 
     Null and empty texts give an empty array. The rank file is read here and
-    travels with the plan.
+    travels with the plan. With ``check``, all ids are decoded again, and it
+    is an error if that does not give the text.
     """
     content = read_ranks(ranks_path)
 
@@ -114,7 +129,11 @@ def encode(text: Column, ranks_path: str) -> Column:
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = encoder(content)
         for batch in batches:
-            parts = [own.encode_texts(part) for part in slices(batch.to_pylist())]
+            parts = []
+            for part in slices(batch.to_pylist()):
+                parts.append(own.encode_texts(part))
+                if check:
+                    check_decoded(content, part, *parts[-1])
             ids = np.concatenate([ids for ids, _ in parts] or [np.zeros(0, np.int32)])
             lengths = np.concatenate([lengths for _, lengths in parts] or [np.zeros(0, np.int64)])
             offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
@@ -132,14 +151,11 @@ def decode(ids: Column, ranks_path: str) -> Column:
 
     @F.arrow_udf("binary")
     def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        starts, values = token_bytes(content)
         for batch in batches:
             flat = batch.flatten()
             if flat.null_count:
                 raise ValueError("token ids must not be null")
-            decoded, sizes = gather(starts, values, flat.to_numpy().astype(np.int64))
-            lengths = batch.value_lengths().fill_null(0).to_numpy()
-            ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(lengths)])]
+            decoded, ends = decode_ids(content, flat.to_numpy(), batch.value_lengths().fill_null(0).to_numpy())
             buffers = [pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(decoded)]
             out = pa.Array.from_buffers(pa.binary(), len(batch), [None, *buffers])
             if batch.null_count:
