@@ -3,8 +3,9 @@
 Each document gets a rate, the number of times it should appear in the mix.
 Among all rates that give every source its target number of words and keep
 its mean document length, those nearest to one copy each (in relative
-entropy) are exponential in the document's size. Newton steps on the convex
-dual find the exponents: Spark sums the moments of all sources in one pass per
+entropy) are exponential in the document's size. As both are scaled by the same
+ratio, the exponent does not vary with the size: all documents of a source get
+the rate target / size of the source. Newton steps on the convex dual find it: Spark sums the moments of all sources in one pass per
 step, and the steps themselves are 2 x 2 systems per source. Rates are then
 rounded into whole copies so that what is left over by one document is made up
 for by the next.
