@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entitygraph.llm import (
+    alignment,
     archives,
     byte_bpe,
     fingerprints,
@@ -19,6 +20,7 @@ from entitygraph.llm import (
     mixing,
     near_duplicates,
     neighbours,
+    packing,
     token_files,
     vectors,
 )
@@ -28,6 +30,7 @@ from entitygraph.session import new_scratch_dir
 
 CONTEXT_TOKENS = 1024
 END_ID = 2
+SEPARATOR_ID = 0
 COSINE = 0.98
 URL_RULES = [
     Rule("org", "/", ALLOW),
@@ -168,3 +171,28 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of each document, and which document of each group stays."""
     docs = table(spark, tables_dir, "documents")
     return near_duplicates.mark_duplicates(spark, docs, F.col("doc_id"), F.col("text"))
+
+
+def pack_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Packs the corpus into sequences of 1,024 tokens: where each piece of a document went."""
+    docs = table(spark, tables_dir, "documents")
+    tokenizer, path = tokenizer_file("byte_bpe_50k.json"), new_scratch_dir(spark, "packed")
+    sequences = packing.pack_documents(
+        spark, docs, F.col("doc_id"), F.col("text"), tokenizer, SEPARATOR_ID, CONTEXT_TOKENS, path
+    )
+    return packing.list_pieces(sequences).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def align_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how usual its links are."""
+    docs = table(spark, tables_dir, "documents")
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = alignment.align_documents(docs, F.col("doc_id"), F.col("text"), *files)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    path = new_scratch_dir(spark, "aligned")
+    counted = ["doc_id", "n_a", "n_b", "n_groups"]
+    aligned.select(F.monotonically_increasing_id().alias("row"), *counted, "links", digest).write.parquet(path)
+    scored = alignment.score_links(spark, spark.read.parquet(path), "row")
+    return scored.select(*counted, "n_links", "n_best", "count_sum", "groups_sha256")
