@@ -14,7 +14,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 from tokenizers import Tokenizer
 
-from entitygraph.llm.pieces import PieceTable, gather, slices, sum_by_text
+from entitygraph.llm.pieces import PieceTable, gather, slices, sole_model, sum_by_text
 from entitygraph.llm.token_counts import byte_characters
 from entitygraph.session import new_scratch_dir
 
@@ -174,11 +173,6 @@ class AlignmentTable(PieceTable):
         ]
 
 
-@lru_cache(maxsize=1)
-def alignment_table(tokenizer_json: bytes, model: bytes) -> AlignmentTable:
-    return AlignmentTable(tokenizer_json, model)
-
-
 def align_documents(docs: DataFrame, doc_id: Column, text: Column, tokenizer_path: str, model_path: str) -> DataFrame:
     """The alignment of a byte-level BPE tokenizer (a) with a sentencepiece model (b) on whole texts.
 
@@ -192,7 +186,7 @@ def align_documents(docs: DataFrame, doc_id: Column, text: Column, tokenizer_pat
         files = tokenizer.read(), model.read()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = alignment_table(*files)
+        table = sole_model(AlignmentTable, *files)
         names = ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"]
         for batch in batches:
             row = 0

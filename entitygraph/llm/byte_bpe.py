@@ -15,14 +15,18 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
-from entitygraph.llm.pieces import PieceTable, gather, slices
+from entitygraph.llm.pieces import PieceTable, gather, slices, sole_model
 from entitygraph.llm.token_counts import PRE_TOKENS, byte_characters
 
 
+#: Ids that are decoded at once.
+SLICE_IDS = 250_000
+
+
 def read_ranks(path: str) -> bytes:
     """The rank file's content: a base64 byte string and its rank on each line."""
     with open(path, "rb") as file:
@@ -89,12 +93,7 @@ class ByteBpe:
         return ids.astype(np.int32), np.diff(ends)
 
 
-@lru_cache(maxsize=2)
-def encoder(content: bytes) -> ByteBpe:
-    return ByteBpe(content)
-
-
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def token_bytes(content: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all tokens in a row, and where each token's begin."""
     tokens = parse_ranks(content)
@@ -127,7 +126,7 @@ def encode(text: Column, ranks_path: str, check: bool = False) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = encoder(content)
+        own = sole_model(ByteBpe, content)
         for batch in batches:
             parts = []
             for part in slices(batch.to_pylist()):
@@ -142,6 +141,39 @@ def encode(text: Column, ranks_path: str, check: bool = False) -> Column:
     return encode_batches(text)
 
 
+def encode_and_decode(docs: DataFrame, doc_id: Column, text: Column, ranks_path: str) -> DataFrame:
+    """Each document's token ids and the bytes that they decode to: doc_id, ids, decoded.
+
+    As `encode` followed by `decode`, but in one worker and a slice of texts at
+    a time, so that memory does not follow the length of the texts in a batch.
+    """
+    content = read_ranks(ranks_path)
+
+    def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = sole_model(ByteBpe, content)
+        for batch in batches:
+            row = 0
+            for part in slices(batch.column(1).to_pylist()):
+                ids, lengths = own.encode_texts(part)
+                offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+                columns = [
+                    batch.column(0).slice(row, len(part)),
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)),
+                    binary_array(*decode_ids(content, ids, lengths)),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
+                row += len(part)
+
+    rows = docs.select(doc_id.cast("long").alias("doc_id"), text.alias("text"))
+    return rows.mapInArrow(recode, "doc_id long, ids array<int>, decoded binary")
+
+
+def binary_array(content: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes between consecutive ends, one value each."""
+    buffers = [pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, *buffers])
+
+
 def decode(ids: Column, ranks_path: str) -> Column:
     """The bytes that each array of token ids stands for; null gives null.
 
@@ -152,14 +184,18 @@ def decode(ids: Column, ranks_path: str) -> Column:
     @F.arrow_udf("binary")
     def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            flat = batch.flatten()
-            if flat.null_count:
-                raise ValueError("token ids must not be null")
-            decoded, ends = decode_ids(content, flat.to_numpy(), batch.value_lengths().fill_null(0).to_numpy())
-            buffers = [pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(decoded)]
-            out = pa.Array.from_buffers(pa.binary(), len(batch), [None, *buffers])
-            if batch.null_count:
-                out = pa.compute.if_else(batch.is_valid(), out, None)
-            yield out
+            parts, start, offsets = [], 0, batch.offsets.to_numpy()
+            while start < len(batch):
+                # As many arrays as have SLICE_IDS ids together, one at least.
+                stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_IDS, "right")) - 1)
+                part = batch.slice(start, stop - start)
+                flat = part.flatten()
+                if flat.null_count:
+                    raise ValueError("token ids must not be null")
+                lengths = part.value_lengths().fill_null(0).to_numpy()
+                decoded = binary_array(*decode_ids(content, flat.to_numpy(), lengths))
+                parts.append(pa.compute.if_else(part.is_valid(), decoded, None))
+                start = stop
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
     return decode_batches(ids)

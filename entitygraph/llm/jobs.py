@@ -86,12 +86,11 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes that they decode to."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     docs = table(spark, tables_dir, "documents")
-    encoded = docs.select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    return encoded.select(
+    return byte_bpe.encode_and_decode(docs, F.col("doc_id"), F.col("text"), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -10,21 +10,20 @@ from __future__ import annotations
 
 import json
 import math
-import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entitygraph.llm.pieces import PieceTable, slices, sum_by_text
+from entitygraph.llm.pieces import PieceTable, slices, sole_model, sum_by_text
 
 UNKNOWN = "und"
 MAX_GRAM = 5
 #: Letters only, in lower case.
-WORDS = re.compile(r"[^\W\d_]+")
+WORDS = regex.compile(r"\p{L}+")
 #: The model of a corpus without labels.
 NOTHING_LEARNED = json.dumps({"languages": [], "words": {}, "grams": {}}).encode()
 #: Added to the rarest term's negative log frequency for terms that a language lacks.
@@ -131,11 +130,6 @@ class Classifier:
         return names, np.where(found, 1 / odds.sum(axis=1), 0.0)
 
 
-@lru_cache(maxsize=2)
-def classifier(model: bytes) -> Classifier:
-    return Classifier(model)
-
-
 def identify(text: Column, model: bytes) -> Column:
     """The language of each whole text as a struct (lang, score).
 
@@ -147,7 +141,7 @@ def identify(text: Column, model: bytes) -> Column:
 
     @F.pandas_udf("lang string, score double")
     def identify_batches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        own = classifier(model)
+        own = sole_model(Classifier, model)
         for batch in batches:
             parts = [own.predict(part) for part in slices(batch.tolist())]
             names = [name for names, _ in parts for name in names]

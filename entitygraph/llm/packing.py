@@ -18,8 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entitygraph.llm.pieces import slices
-from entitygraph.llm.token_files import piece_encoder
+from entitygraph.llm.pieces import slices, sole_model
+from entitygraph.llm.token_files import PieceEncoder
 
 ID_BYTES = 4
 #: Ids that one task gathers before it hands them on.
@@ -38,7 +38,7 @@ def encode_documents(docs: DataFrame, doc_id: Column, text: Column, tokenizer_pa
         tokenizer_json = file.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, place = piece_encoder(tokenizer_json), TaskContext.get().partitionId(), 0
+        encoder, shard, place = sole_model(PieceEncoder, tokenizer_json), TaskContext.get().partitionId(), 0
         for batch in batches:
             row = 0
             for texts in slices(batch.column(1).to_pylist()):

@@ -4,13 +4,15 @@ Natural text repeats its words, so per-word results (token ids, hashes,
 language scores) are computed once for each distinct piece and then gathered
 for every occurrence. Memory stays bounded: a numbering that has grown too
 large is started afresh between slices of texts, and a process that turns to
-another kind of work gives up the numbering of the one before.
+another kind of work gives up the model and the numbering of the one before.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
+from typing import Any
 
 import numpy as np
 
@@ -21,12 +23,22 @@ SPACED_WORDS = re.compile(
     r"[^\S\x1c-\x1f]*+[^\W_]++(?=[., \n])|[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+"
 )
 #: Distinct pieces, and characters in them, after which a numbering is started afresh.
-MAX_PIECES = 1_000_000
-MAX_CHARS = 32_000_000
+MAX_PIECES = 300_000
+MAX_CHARS = 10_000_000
 #: Characters of text that are worked on at once.
 SLICE_CHARS = 1_000_000
 
 
+@lru_cache(maxsize=1)
+def sole_model(build: Callable[..., Any], *files: bytes) -> Any:
+    """``build(*files)``, kept until the process asks for another model.
+
+    Python workers are reused from stage to stage, so a model that stayed
+    would add to the memory of every later stage.
+    """
+    return build(*files)
+
+
 class Numbering(dict):
     """Numbers pieces in the order of their first appearance and lists the new ones."""
 

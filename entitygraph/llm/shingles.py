@@ -12,12 +12,11 @@ left as soon as its next point comes too late to matter.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import numpy as np
 import xxhash
 
-from entitygraph.llm.pieces import PieceTable
+from entitygraph.llm.pieces import PieceTable, sole_model
 
 WORDS = re.compile(r"[^\W_]+")
 SHINGLE = 5
@@ -41,9 +40,8 @@ def hash_words(words: list[str]) -> np.ndarray:
     return np.fromiter((xxhash.xxh3_64_intdigest(word) for word in words), np.uint64, len(words))
 
 
-@lru_cache(maxsize=1)
 def word_table() -> PieceTable:
-    """The hashes of distinct words, kept for as long as the process works on texts."""
+    """The hashes of distinct words."""
     return PieceTable(hash_words, WORDS.findall)
 
 
@@ -53,7 +51,7 @@ def weighted_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndar
     Case and punctuation make no difference. A text of one to four words is
     one shingle; a text without words has none. At most 65,536 texts at once.
     """
-    table = word_table()
+    table = sole_model(word_table)
     numbers, lengths = table.number(text.lower() for text in texts)
     if not len(numbers):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)

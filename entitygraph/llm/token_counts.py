@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,7 +17,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from entitygraph.llm.pieces import SPACED_WORDS, PieceTable, slices, sum_by_text
+from entitygraph.llm.pieces import SPACED_WORDS, PieceTable, slices, sole_model, sum_by_text
 
 #: The split pattern of byte-level BPE vocabularies of this family.
 PRE_TOKENS = regex.compile(
@@ -134,11 +133,6 @@ class RankMerger:
         return sum_by_text(self.table.results[numbers], lengths)
 
 
-@lru_cache(maxsize=2)
-def merger(tokenizer_json: bytes) -> RankMerger:
-    return RankMerger(tokenizer_json)
-
-
 def token_count(text: Column, tokenizer_path: str) -> Column:
     """The number of tokens of each text, as its tokenizer file gives them.
 
@@ -152,7 +146,7 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = merger(tokenizer_json)
+        own = sole_model(RankMerger, tokenizer_json)
         for batch in batches:
             counts = [own.count_texts(part) for part in slices(batch.tolist())]
             yield pd.Series(np.concatenate(counts) if counts else np.zeros(0, np.int64))

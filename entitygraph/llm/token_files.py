@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from entitygraph.llm.pieces import PieceTable, slices
+from entitygraph.llm.pieces import PieceTable, slices, sole_model
 
 GROUP = 64
 #: Ids after which a block is closed; a longer document still lies in one block.
@@ -91,11 +90,6 @@ class PieceEncoder:
             yield np.append(ids[start:stop], end_id)
 
 
-@lru_cache(maxsize=2)
-def piece_encoder(tokenizer_json: bytes) -> PieceEncoder:
-    return PieceEncoder(tokenizer_json)
-
-
 def write_token_files(
     docs: DataFrame, doc_id: Column, text: Column, tokenizer_path: str, end_id: int, path: str
 ) -> None:
@@ -110,7 +104,7 @@ def write_token_files(
         tokenizer_json = file.read()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = piece_encoder(tokenizer_json), TaskContext.get().partitionId()
+        encoder, shard = sole_model(PieceEncoder, tokenizer_json), TaskContext.get().partitionId()
         doc_ids: list[int | None] = []
         parts: list[np.ndarray] = []
         first = size = 0

@@ -32,7 +32,7 @@ def test_languages_held_out(spark):
     text = lambda lang: " ".join("".join(draw.choices(stems[lang], k=draw.randint(1, 4))) for _ in range(20))
     rows = [(lang, text(lang)) for lang in stems for _ in range(60)]
     model = languages.train(spark.createDataFrame(rows + [(None, "x"), ("aa", None)], "lang string, text string"), F.col("text"), F.col("lang"))
-    new = [(lang, text(lang)) for lang in stems for _ in range(30)] + [("und", None), ("und", ""), ("und", "12 !")]
+    new = [(lang, text(lang)) for lang in stems for _ in range(30)] + [("und", None), ("und", ""), ("und", "12 !"), ("und", "½ ² Ⅷ ③")]
     table = spark.createDataFrame(new, "lang string, text string")
     found = table.select("lang", languages.identify(F.col("text"), model).alias("f")).collect()
     assert all(row["lang"] == row["f"]["lang"] and 0 <= row["f"]["score"] <= 1 for row in found)

@@ -63,6 +63,17 @@ def test_byte_bpe_round_trip(docs, tokenizers_dir):
     for row, text in zip(rows.collect(), TEXTS):
         assert row["found"] == own.encode_ordinary(text or "")
         assert row["bytes"] == (text or "").encode()
+    both = byte_bpe.encode_and_decode(docs, F.col("doc_id"), F.col("text"), path).orderBy("doc_id").collect()
+    assert [(row["ids"], row["decoded"]) for row in both] == [(row["found"], row["bytes"]) for row in rows.collect()]
+
+
+def test_arrays_are_decoded_in_parts(spark, docs, tokenizers_dir, monkeypatch):
+    path = os.path.join(tokenizers_dir, "byte_bpe_multi_50k.tiktoken")
+    monkeypatch.setattr(byte_bpe, "SLICE_IDS", 3)
+    rows = spark.createDataFrame([([i] * n,) for i, n in enumerate((0, 2, 1, 9, 0, 4))] + [(None,)], "ids array<int>").coalesce(1)
+    content = byte_bpe.parse_ranks(byte_bpe.read_ranks(path))
+    found = rows.select("ids", byte_bpe.decode(F.col("ids"), path).alias("bytes")).collect()
+    assert all(row["bytes"] == (None if row["ids"] is None else b"".join(content[i] for i in row["ids"])) for row in found)
 
 
 def test_fingerprints_estimate_similarity(spark):
