@@ -15,7 +15,7 @@ a report needs, which is then all that moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entitygraph.sources.entities import ITEM
@@ -35,6 +35,23 @@ def dump_heads(entities: DataFrame, content: str = "entity") -> DataFrame:
     )
 
 
+def feed_events(parsed: DataFrame) -> DataFrame:
+    """The messages that change an entity: revisions with a string id, and deletes."""
+    return parsed.filter(
+        ((F.col("status") == "revision") & F.col("id").isNotNull()) | (F.col("status") == "delete")
+    )
+
+
+def event_order() -> Column:
+    """What the winning event of an id has most of: time, then revision (a delete lowest), partition and offset."""
+    revision = F.when(F.col("status") == "delete", F.lit(LOWEST)).otherwise(
+        F.coalesce("lastrevid", F.lit(LOWEST + 1))
+    )
+    return F.struct(
+        F.col("msg_time").alias("t"), revision.alias("r"), F.col("partition_no").alias("p"), F.col("msg_offset").alias("o")
+    )
+
+
 def feed_heads(parsed: DataFrame, content: str = "entity") -> DataFrame:
     """The winning feed event of each id: id, is_delete, type, lastrevid, and its content.
 
@@ -42,16 +59,12 @@ def feed_heads(parsed: DataFrame, content: str = "entity") -> DataFrame:
     distinct messages. Revisions without a string id, unreadable values and
     messages with neither key nor value are skipped.
     """
-    events = parsed.filter(
-        ((F.col("status") == "revision") & F.col("id").isNotNull()) | (F.col("status") == "delete")
-    )
     is_delete = F.col("status") == "delete"
-    rev_rank = F.when(is_delete, F.lit(LOWEST)).otherwise(F.coalesce("lastrevid", F.lit(LOWEST + 1)))
-    order = F.struct(F.col("msg_time"), rev_rank, F.col("partition_no"), F.col("msg_offset"))
     payload = F.struct(is_delete.alias("is_delete"), "type", "lastrevid", content)
     return (
-        events.groupBy("id")
-        .agg(F.max_by(payload, order).alias("h"))
+        feed_events(parsed)
+        .groupBy("id")
+        .agg(F.max_by(payload, event_order()).alias("h"))
         .select("id", "h.is_delete", "h.type", "h.lastrevid", f"h.{content}")
     )
 

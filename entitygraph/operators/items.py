@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from entitygraph.operators.skew import split_join
+
 PAGE_FIELDS = ("wid", "title", "weight")
 
 
@@ -154,3 +156,28 @@ def item_join_coverage(items: DataFrame, weighted: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.col("_items") * F.col("_pairs")), F.lit(0)).cast("bigint").alias("pairs"),
         F.coalesce(F.sum(F.col("_items") * F.col("_weight")), F.lit(0.0)).alias("weight"),
     )
+
+
+def linked_items(links: DataFrame, keys: DataFrame, related: DataFrame, rows_per_part: int = 1_000_000) -> DataFrame:
+    """Page links carried over to items: src, dest, links, stated.
+
+    `links` has the number of ``links`` from each page ``title`` to each
+    ``target`` title, `keys` the titles of each item (id, title) and `related` the
+    relationships (src, dest). An item may have several titles and a title several
+    items: each of them gets the title's links. ``stated`` tells whether a
+    relationship joins the two in either direction.
+    """
+    items = keys.filter(F.col("id").isNotNull()).select("id", "title").distinct()
+    sources = split_join(links, items.withColumnRenamed("id", "src"), "title", rows_per_part).select("src", "target", "links")
+    sources = sources.groupBy("src", "target").agg(F.sum("links").alias("links"))
+    pairs = (
+        split_join(sources, items.select(F.col("id").alias("dest"), F.col("title").alias("target")), "target", rows_per_part)
+        .filter(F.col("src") != F.col("dest"))
+        .groupBy("src", "dest")
+        .agg(F.sum("links").alias("links"))
+    )
+    ends = [F.least("src", "dest").alias("_a"), F.greatest("src", "dest").alias("_b")]
+    stated = related.select(*ends).distinct().withColumn("stated", F.lit(True))
+    return pairs.select("*", *ends).join(stated, ["_a", "_b"], "left").select(
+        "src", "dest", "links", F.coalesce("stated", F.lit(False)).alias("stated")
+    )

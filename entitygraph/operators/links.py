@@ -8,9 +8,8 @@ Scale notes. Hub pages draw a large share of all links and one page may be
 exported on many lines, so keys are skewed on purpose in the data. Every
 aggregation here is a plain `groupBy`, which Spark combines map-side before
 the shuffle, so a hot key sends at most one partial row per map task. The
-lookup of link targets resolves the most-linked titles through a bounded
-broadcast and spreads their links over the shuffle with a salt; the rest is a
-shuffled equi-join against a table with one row per title.
+lookup of link targets answers the most-linked titles through a bounded
+broadcast; the rest is a shuffled equi-join against a table with one row per title.
 """
 
 from __future__ import annotations
@@ -83,6 +82,12 @@ def link_counts(links: DataFrame) -> DataFrame:
     return links.groupBy("wid", "target").agg(F.count(F.lit(1)).alias("links"))
 
 
+def title_link_counts(pages: DataFrame) -> DataFrame:
+    """Links between titles: title (of the linking line), target, links."""
+    links = pages.select("title", F.explode("targets").alias("target"))
+    return links.groupBy("title", "target").agg(F.count(F.lit(1)).alias("links"))
+
+
 def edge_counts(links: DataFrame, index: DataFrame) -> DataFrame:
     """Distinct edges with multiplicity: src, dst, links."""
     resolved = resolve_links(link_counts(links), index, weight="links")

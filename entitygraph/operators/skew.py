@@ -40,3 +40,28 @@ def lookup(
     answered = F.col("_hot").isNotNull() | F.col(key).isNull()
     rest = tagged.where(~answered).select(*facts.columns).join(table, key, "left")
     return tagged.where(answered).drop("_hot").unionByName(rest)
+
+
+def split_join(left: DataFrame, right: DataFrame, key: str, rows_per_part: int = 1_000_000) -> DataFrame:
+    """Inner join on `key` where both sides may have many rows of one key.
+
+    The rows of a key with more than `rows_per_part` rows on a side are dealt
+    over parts, and the other side's rows are copied to each of them, so that no
+    task gets all rows of a hot key. Only the keys that are dealt are broadcast, of
+    which there are at most one per `rows_per_part` rows. Both sides are read
+    twice, so they should be stored tables or cheap to derive.
+    """
+    parts = lambda side, name: (
+        side.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / rows_per_part).cast("int").alias(name)).filter(F.col(name) > 1)
+    )
+    hot = F.broadcast(parts(left, "_left").join(parts(right, "_right"), key, "full"))
+
+    def deal(side: DataFrame, own: str, other: str) -> DataFrame:
+        place = F.pmod(F.xxhash64(*side.columns), F.coalesce(own, F.lit(1))).cast("int")
+        copies = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))
+        dealt = side.join(hot, key, "left").withColumn(f"{own}_part", place).withColumn(f"{other}_part", copies)
+        return dealt.drop("_left", "_right")
+
+    return deal(left, "_left", "_right").join(deal(right, "_right", "_left"), [key, "_left_part", "_right_part"]).drop(
+        "_left_part", "_right_part"
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from entitygraph.operators import current as C
 from entitygraph.operators import entities as E
+from entitygraph.operators import history as H
 from entitygraph.operators import items as I
 from entitygraph.operators import links as L
 from entitygraph.operators import profiles as PR
@@ -262,6 +263,19 @@ def item_join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.item_join_coverage(items, ranked_pages(spark, tables_dir).weighted)
 
 
+def linked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which item's page links to which other item's, and whether a relationship states the pair."""
+    entities = _stored(
+        spark,
+        E.select_items(_entities(spark, tables_dir)).select(
+            "id", SE.enwiki_title(F.col("entity")).alias("title"), E.relationship_list(F.col("entity")).alias("related")
+        ),
+        "item-links",
+    )
+    links = _stored(spark, L.title_link_counts(_pages(spark, tables_dir)), "title-links")
+    return I.linked_items(links, entities.dropna(subset=["title"]), E.list_relationships(entities, "related"))
+
+
 # ---- exports and the whole build -------------------------------------------
 
 
@@ -376,6 +390,15 @@ def current_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.current_items(current_titles(spark, tables_dir), ranked_pages(spark, tables_dir).weighted)
 
 
+def relationship_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods in which each relationship held: src, dest, property, valid_from, valid_to."""
+    related = E.relationship_list(F.col("entity"))
+    dump = _entities(spark, tables_dir).withColumn("related", F.when(F.col("type") == SE.ITEM, related))
+    feed = SF.parse_messages(SF.distinct_messages(T.read_entity_feed(spark, tables_dir))).withColumn("related", related)
+    states = _stored(spark, H.feed_states(feed, "related"), "feed-states")
+    return H.relationship_history(C.dump_heads(dump, "related"), states)
+
+
 def stream_feed_relationships(spark: SparkSession, tables_dir: str, brokers: str | None = None) -> DataFrame:
     """Relationships of every item revision, produced by reading the feed as a stream."""
     run = new_scratch_dir(spark, "feed-relationships")

@@ -2,7 +2,7 @@
 WITH
 page_text AS (
     SELECT line_id, dump_file, line,
-           regexp_full_match(line, '\s*') AS blank,
+           regexp_full_match(line, '[ \t\r\n]*') AS blank,
            json_valid(line) AS valid
     FROM page_lines
 ),

@@ -46,7 +46,7 @@ def classify_page_lines(lines: DataFrame) -> DataFrame:
         "line_id",
         "dump_file",
         "line",
-        F.col("line").rlike(r"^\s*$").alias("_blank"),
+        F.col("line").rlike(r"^[ \t\r\n]*\z").alias("_blank"),
         J.json_valid("_w").alias("_valid"),
         J.json_value("_w").alias("_v"),
     )
@@ -135,7 +135,7 @@ def classify_page_lines(lines: DataFrame) -> DataFrame:
 def validate_page_dump(lines: DataFrame) -> DataFrame:
     """One row per page line: line_id, dump_file, status, links_ok.
 
-    Status is the first that applies: ``blank`` (empty or white space),
+    Status is the first that applies: ``blank`` (empty, or only spaces, tabs and line ends),
     ``broken`` (not valid JSON), ``bad_wid`` (a `wid` that is neither a JSON
     integer nor a string holding one), ``not_object``, ``no_wid``,
     ``no_title``, ``ok``. Only ``broken`` and ``bad_wid`` are unreadable.

@@ -15,7 +15,7 @@ from collections import Counter, defaultdict
 LANGS = ("en", "zh")
 SITES = tuple(f"{lang}wiki" for lang in LANGS)
 INT_TEXT = re.compile(r"[+-]?[0-9]+")
-WS = re.compile(r"\s*")
+WS = re.compile(r"[ \t\r\n]*")
 LONG_MIN, LONG_MAX = -(1 << 63), (1 << 63) - 1
 
 
