@@ -123,6 +123,11 @@ def statement_targets(entity: Column) -> Column:
     )
 
 
+def label(entity: Column, languages: Sequence[str] = DEFAULT_LANGUAGES) -> Column:
+    """The entity's label in the first of the languages that has one as text, else null."""
+    return F.coalesce(*[J.string_field(entity, f'$.labels["{lang}"].value') for lang in languages])
+
+
 def source_id(entity: Column) -> Column:
     """The relationship source: the entity's id, ``"00"`` when absent."""
     return _text_or(J.field(entity, "$.id"), NO_SOURCE_ID)

@@ -14,6 +14,8 @@ of them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,17 +41,18 @@ def merge_page_fields(page: Column, doc: Column) -> Column:
     return F.map_concat(F.map_filter(page, lambda k, _v: ~F.map_contains_key(doc, k)), doc)
 
 
-def join_items(weighted: DataFrame, keyed: DataFrame) -> DataFrame:
+def join_items(weighted: DataFrame, keyed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Pairs of weighted page line and keyed item with equal titles.
 
     `weighted` has (wid, title, weight[, line_id]); `keyed` has (id, title,
     doc). Titles match exactly: case, '_' versus space and white space all
-    matter. Returns id, wid, title, weight, doc and the merged record map.
+    matter. Returns id, wid, title, weight, doc and the merged record map, and
+    the columns of `keyed` that `keep` names.
     """
     pages = weighted.select("wid", "title", "weight")
-    joined = pages.join(keyed.select("id", "title", "doc"), "title", "inner")
+    joined = pages.join(keyed.select("id", "title", "doc", *keep), "title", "inner")
     merged = merge_page_fields(page_fields(F.col("wid"), F.col("title"), F.col("weight")), F.col("doc"))
-    return joined.select("id", "wid", "title", "weight", "doc", merged.alias("merged"))
+    return joined.select("id", "wid", "title", "weight", "doc", merged.alias("merged"), *keep)
 
 
 def item_records(weighted: DataFrame, keyed: DataFrame) -> DataFrame:

@@ -11,17 +11,21 @@ Defaults: languages en and zh, PageRank tolerance 0.01, join site enwiki.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entitygraph.functions import json as J
 from entitygraph.operators import current as C
 from entitygraph.operators import entities as E
 from entitygraph.operators import history as H
 from entitygraph.operators import items as I
 from entitygraph.operators import links as L
+from entitygraph.operators import offsets as OF
 from entitygraph.operators import profiles as PR
 from entitygraph.operators import rank as R
+from entitygraph.operators.skew import lookup
 from entitygraph.plans import build as B
+from entitygraph.plans import refresh as RF
 from entitygraph.session import new_scratch_dir
 from entitygraph.sinks import json_lines as JL
 from entitygraph.sinks import kafka as K
@@ -29,8 +33,10 @@ from entitygraph.sources import entities as SE
 from entitygraph.sources import feed as SF
 from entitygraph.sources import pages as SP
 from entitygraph.sources import tables as T
+from entitygraph.sources import text as TX
 from entitygraph.streaming import current_table as CT
 from entitygraph.streaming import feed_stream as FS
+from entitygraph.streaming import outputs as O
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,6 +269,23 @@ def item_join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.item_join_coverage(items, ranked_pages(spark, tables_dir).weighted)
 
 
+def labelled_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every relationship with the labels of its source, target and property."""
+    entities = _stored(
+        spark,
+        _entities(spark, tables_dir).select(
+            "id", "type", "lastrevid", "line_id", E.label(F.col("entity")).alias("label"),
+            F.when(F.col("type") == SE.ITEM, E.relationship_list(F.col("entity"))).alias("related"),
+        ),
+        "labelled-entities",
+    )
+    labels = _stored(spark, C.dump_heads(entities, "label").select("id", "label"), "labels")
+    rows = _stored(spark, E.list_relationships(entities, "related"), "relationships")
+    for column in ("src", "dest", "property"):
+        rows = lookup(rows, labels.toDF(column, f"{column}_label"), column)
+    return rows.select("src", "dest", "property", "src_label", "dest_label", "property_label")
+
+
 def linked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which item's page links to which other item's, and whether a relationship states the pair."""
     entities = _stored(
@@ -324,6 +347,31 @@ def knowledge_graph_job(spark: SparkSession, tables_dir: str, brokers: str | Non
     return B.read_outputs(spark, folders)
 
 
+def build_from_text_dumps(
+    spark: SparkSession, pages_path: str, entities_path: str, brokers: str | None = None
+) -> DataFrame:
+    """The whole build from the paths of two text dumps, unreadable lines dropped; one row per record written."""
+    config = B.BuildConfig(
+        output_base=new_scratch_dir(spark, "knowledge-graph-out") + "/", brokers=brokers, on_error="skip"
+    )
+    pages, entities = (TX.read_dump_lines(spark, path) for path in (pages_path, entities_path))
+    return B.read_outputs(spark, B.run_knowledge_graph_job(spark, pages, entities, config))
+
+
+def refresh_knowledge_graph_job(spark: SparkSession, tables_dir: str, brokers: str | None = None) -> DataFrame:
+    """Writes the outputs of the dump, carries the feed into them, and returns what that changed."""
+    scratch = new_scratch_dir(spark, "refresh")
+    before, after = (B.BuildConfig(output_base=f"{scratch}/{side}/", brokers=brokers) for side in ("before", "after"))
+    heads = _stored(spark, C.dump_heads(_entities(spark, tables_dir)), "dump-heads")
+    feed = SF.parse_messages(SF.distinct_messages(T.read_entity_feed(spark, tables_dir)))
+    winners = _stored(spark, C.feed_heads(feed), "feed-heads")
+    weighted = _stored(spark, ranked_pages(spark, tables_dir).weighted, "weighted")
+    written = {output: before.folder(output) for output in B.OUTPUTS}
+    for output, records in B.output_records(heads, weighted, before).items():
+        JL.write_json_lines(records, written[output])
+    return RF.refresh_outputs(heads, winners, weighted, written, after, scratch)
+
+
 def publish_to_topics(spark: SparkSession, tables_dir: str, brokers: str | None = None) -> DataFrame:
     """The build's records as keyless topic messages: topic, value."""
     config = B.BuildConfig(
@@ -338,6 +386,15 @@ def publish_to_topics(spark: SparkSession, tables_dir: str, brokers: str | None
 # ---- change feed -----------------------------------------------------------
 
 
+def feed_offset_ranges(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+    """The unbroken stretches of offsets received from each partition, kept while the feed is read as a stream."""
+    run = run or new_scratch_dir(spark, "feed-offsets")
+    follow = FS.follow_offsets(f"{run}/offsets", lambda messages, batch_id: None)
+    FS.run_batches(FS.read_feed_stream(spark, tables_dir), follow, f"{run}/checkpoint")
+    ranges = FS.read_ranges(spark, f"{run}/offsets")
+    return ranges if ranges is not None else spark.createDataFrame([], OF.RANGES)
+
+
 def validate_entity_feed(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """Status, copies, key match and lateness of every distinct feed message.
 
@@ -354,18 +411,6 @@ def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SF.broken_messages(T.read_entity_feed(spark, tables_dir)).drop("msg_time")
 
 
-def current_revisions(spark: SparkSession, tables_dir: str, name: str, content: Column) -> DataFrame:
-    """The current revision of every entity, with `content`, taken from its record, as column `name`."""
-    dump = _entities(spark, tables_dir).withColumn(name, content)
-    feed = SF.parse_messages(SF.distinct_messages(T.read_entity_feed(spark, tables_dir))).withColumn(name, content)
-    return C.apply_feed(C.dump_heads(dump, name), C.feed_heads(feed, name), name)
-
-
-def current_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current revision of every entity, with its English-wiki title."""
-    return current_revisions(spark, tables_dir, "title", SE.enwiki_title(F.col("entity")))
-
-
 def apply_entity_feed(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """The current revision of every entity after the feed is applied to the dump.
 
@@ -379,15 +424,62 @@ def apply_entity_feed(spark: SparkSession, tables_dir: str, table: str | None =
     return CT.current_view(spark, f"{run}/table").select("id", "type", "lastrevid", "origin", "line_id")
 
 
-def current_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Relationships of the current revision of every item."""
-    current = current_revisions(spark, tables_dir, "related", E.relationship_list(F.col("entity")))
-    return E.list_relationships(E.select_items(current), "related")
+def _maintained(spark: SparkSession, tables_dir: str, output: O.Output, run: str | None, brokers: str | None) -> DataFrame:
+    heads = C.dump_heads(_entities(spark, tables_dir).withColumn("entity", output.content))
+    run = run or new_scratch_dir(spark, f"current-{output.topic}")
+    return O.maintain_output(FS.read_feed_stream(spark, tables_dir), heads, output, run, brokers)
+
+
+def current_relationships(
+    spark: SparkSession, tables_dir: str, run: str | None = None, brokers: str | None = None
+) -> DataFrame:
+    """Relationships of the current revision of every item, replaced as the feed changes the item."""
+    related = F.when(F.col("type") == SE.ITEM, E.relationship_list(F.col("entity")))
+    derive = lambda current: current.select("id", "entity.src", F.explode("entity.targets").alias("_r")).select(
+        "id", "src", "_r.dest", "_r.property"
+    )
+    value = F.to_json(F.struct("src", "dest", "property"))
+    output = O.Output(related, derive, "relationships", value)
+    return _maintained(spark, tables_dir, output, run, brokers).select("src", "dest", "property")
+
+
+def current_properties(
+    spark: SparkSession, tables_dir: str, run: str | None = None, brokers: str | None = None
+) -> DataFrame:
+    """The properties output for current revisions: id, datatype, lastrevid, record."""
+    record = E.record_json(E.clean_entity(F.col("entity")))
+    content = F.struct(J.string_field("entity", "$.datatype").alias("datatype"), record.alias("record"))
+    derive = lambda current: E.select_properties(current).select("id", "entity.datatype", "lastrevid", "entity.record")
+    output = O.Output(F.when(F.col("type") == SE.PROPERTY, content), derive, "properties", F.col("record"))
+    return _maintained(spark, tables_dir, output, run, brokers).select("id", "datatype", "lastrevid", "record")
 
 
 def current_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current items joined to weighted pages by English-wiki title."""
-    return C.current_items(current_titles(spark, tables_dir), ranked_pages(spark, tables_dir).weighted)
+    """Current items joined to weighted pages by English-wiki title, without their records."""
+    weighted = _stored(spark, ranked_pages(spark, tables_dir).weighted, "weighted")
+    title = F.when(F.col("type") == SE.ITEM, SE.enwiki_title(F.col("entity")))
+    derive = lambda current: C.current_items(current.withColumnRenamed("entity", "title"), weighted)
+    output = O.Output(title, derive, "items", F.to_json(F.struct("id", "wid", "title", "weight")))
+    return _maintained(spark, tables_dir, output, None, None).select("id", "lastrevid", "wid", "title", "weight")
+
+
+def stream_current_items(
+    spark: SparkSession, tables_dir: str, run: str | None = None, brokers: str | None = None
+) -> DataFrame:
+    """The items output kept up to date while the feed is read: id, lastrevid, wid, title, weight, record."""
+    weighted = _stored(spark, ranked_pages(spark, tables_dir).weighted, "weighted")
+    title = SE.enwiki_title(F.col("entity"))
+    content = F.struct(title.alias("title"), E.clean_entity(F.col("entity")).alias("doc"))
+
+    def derive(current: DataFrame) -> DataFrame:
+        keyed = current.select("id", "lastrevid", "entity.title", "entity.doc")
+        merged = I.join_items(weighted, keyed.dropna(subset=["title"]), keep=["lastrevid"])
+        return merged.select("id", "lastrevid", "wid", "title", "weight", F.to_json("merged").alias("record"))
+
+    output = O.Output(F.when((F.col("type") == SE.ITEM) & title.isNotNull(), content), derive, "items", F.col("record"))
+    return _maintained(spark, tables_dir, output, run, brokers).select(
+        "id", "lastrevid", "wid", "title", "weight", "record"
+    )
 
 
 def relationship_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -402,8 +494,10 @@ def relationship_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_feed_relationships(spark: SparkSession, tables_dir: str, brokers: str | None = None) -> DataFrame:
     """Relationships of every item revision, produced by reading the feed as a stream."""
     run = new_scratch_dir(spark, "feed-relationships")
-    rows = FS.feed_relationships(FS.read_feed_stream(spark, tables_dir))
-    FS.run_to_end(rows, f"{run}/rows", f"{run}/checkpoint", "relationships", brokers, FS.relationship_value)
+    stream = FS.read_feed_stream(spark, tables_dir)
+    FS.run_to_end(
+        stream, FS.feed_relationships, f"{run}/rows", f"{run}/checkpoint", "relationships", brokers, FS.relationship_value
+    )
     return FS.read_sink(
         spark, f"{run}/rows", "partition_no int, msg_offset bigint, src string, dest string, property string"
     )
@@ -412,8 +506,10 @@ def stream_feed_relationships(spark: SparkSession, tables_dir: str, brokers: str
 def stream_feed_properties(spark: SparkSession, tables_dir: str, brokers: str | None = None) -> DataFrame:
     """Cleaned property records of every property revision, read as a stream."""
     run = new_scratch_dir(spark, "feed-properties")
-    rows = FS.feed_properties(FS.read_feed_stream(spark, tables_dir))
-    FS.run_to_end(rows, f"{run}/rows", f"{run}/checkpoint", "properties", brokers, FS.property_value)
+    stream = FS.read_feed_stream(spark, tables_dir)
+    FS.run_to_end(
+        stream, FS.feed_properties, f"{run}/rows", f"{run}/checkpoint", "properties", brokers, FS.property_value
+    )
     return FS.read_sink(
         spark, f"{run}/rows", "partition_no int, msg_offset bigint, id string, lastrevid bigint, record string"
     )

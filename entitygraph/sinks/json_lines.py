@@ -28,6 +28,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies in a folder; none if it does not exist."""
+    fs, p = _fs(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """True when `folder` holds a fully committed write."""
     return path_exists(spark, f"{folder.rstrip('/')}/{SUCCESS}")

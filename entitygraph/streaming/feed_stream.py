@@ -1,8 +1,8 @@
 """The change feed read as a stream: relationships and property records per revision.
 
-Messages are de-duplicated on ``(partition_no, msg_offset)`` by Spark's
-streaming de-duplication, so a redelivered copy is counted once whichever
-micro-batch it lands in. Each micro-batch is written with ``foreachBatch`` to
+A message ``(partition_no, msg_offset)`` counts once, whichever micro-batch its
+copies land in: what has been received is kept as stretches of offsets
+(`entitygraph.operators.offsets`), which stay few however long the stream runs. Each micro-batch is written with ``foreachBatch`` to
 its own folder ``batch_id=N`` in overwrite mode: a batch replayed after a
 restart from the checkpoint replaces its own earlier attempt, so the sink
 holds every row exactly once. When a broker list is given the same rows are
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entitygraph.operators import entities as E
+from entitygraph.operators import offsets as OF
 from entitygraph.sinks import json_lines as JL
 from entitygraph.sinks import kafka as K
 from entitygraph.sources import feed as SF
@@ -50,20 +51,15 @@ def read_feed_stream(
     return reader.parquet(tables_dir)
 
 
-def unique_messages(stream: DataFrame) -> DataFrame:
-    """Each message once, however often it is delivered."""
-    return stream.dropDuplicates(list(SF.MESSAGE_KEY))
-
-
-def feed_relationships(stream: DataFrame) -> DataFrame:
+def feed_relationships(messages: DataFrame) -> DataFrame:
     """partition_no, msg_offset, src, dest, property for each item revision."""
-    parsed = SF.parse_messages(unique_messages(stream)).filter(F.col("status") == "revision")
+    parsed = SF.parse_messages(messages).filter(F.col("status") == "revision")
     return E.extract_relationships(parsed, keep=SF.MESSAGE_KEY)
 
 
-def feed_properties(stream: DataFrame, languages: Sequence[str] = E.DEFAULT_LANGUAGES) -> DataFrame:
+def feed_properties(messages: DataFrame, languages: Sequence[str] = E.DEFAULT_LANGUAGES) -> DataFrame:
     """partition_no, msg_offset, id, lastrevid and the cleaned record for each property revision."""
-    parsed = SF.parse_messages(unique_messages(stream)).filter(F.col("status") == "revision")
+    parsed = SF.parse_messages(messages).filter(F.col("status") == "revision")
     return E.select_properties(parsed).select(
         *SF.MESSAGE_KEY,
         "id",
@@ -72,30 +68,35 @@ def feed_properties(stream: DataFrame, languages: Sequence[str] = E.DEFAULT_LANG
     )
 
 
-def batch_writer(
-    sink: str, topic: str | None, brokers: str | None, value: Callable[[DataFrame], DataFrame]
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch idempotently, then sending it."""
+def follow_offsets(state: str, then: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that gives `then` each message once, and keeps the stretches of offsets received.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-        if brokers and topic:
-            K.publish(K.topic_messages(value(batch), topic), brokers)
+    The stretches after each batch are written below `state`. A batch that is
+    repeated after a stop reads those before it, so it sees the same messages.
+    """
 
-    return write
+    def run(batch: DataFrame, batch_id: int) -> None:
+        before = read_ranges(batch.sparkSession, state, batch_id)
+        messages = SF.distinct_messages(batch).drop("copies")
+        then(OF.unseen_messages(messages, before) if before else messages, batch_id)
+        ranges = OF.received_ranges(batch)
+        merged = OF.merge_ranges(ranges.unionByName(before)) if before else ranges
+        merged.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
 
+    return run
 
-def run_to_end(
-    rows: DataFrame,
-    sink: str,
-    checkpoint: str,
-    topic: str | None = None,
-    brokers: str | None = None,
-    value: Callable[[DataFrame], DataFrame] | None = None,
-) -> None:
+
+def read_ranges(spark: SparkSession, state: str, before: int | None = None) -> DataFrame | None:
+    """The stretches of offsets received up to the last complete batch (before batch `before`); None at the start."""
+    numbers = [int(name.split("=", 1)[1]) for name in JL.list_names(spark, state) if name.startswith("batch_id=")]
+    past = [n for n in numbers if (before is None or n < before) and JL.is_complete(spark, f"{state}/batch_id={n}")]
+    return spark.read.schema(OF.RANGES).parquet(f"{state}/batch_id={max(past)}") if past else None
+
+
+def run_batches(stream: DataFrame, run: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now, then stop; resumes from `checkpoint` if it exists."""
     query = (
-        rows.writeStream.foreachBatch(batch_writer(sink, topic, brokers, value or (lambda b: b)))
+        stream.writeStream.foreachBatch(run)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -103,6 +104,26 @@ def run_to_end(
     query.awaitTermination()
 
 
+def run_to_end(
+    stream: DataFrame,
+    derive: Callable[[DataFrame], DataFrame],
+    sink: str,
+    checkpoint: str,
+    topic: str | None = None,
+    brokers: str | None = None,
+    value: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> None:
+    """Writes the rows that `derive` gives for each message of the stream, and sends what was written."""
+
+    def write(messages: DataFrame, batch_id: int) -> None:
+        folder = f"{sink}/batch_id={batch_id}"
+        derive(messages).write.mode("overwrite").parquet(folder)
+        if brokers and topic:
+            K.publish(K.topic_messages(value(messages.sparkSession.read.parquet(folder)), topic), brokers)
+
+    run_batches(stream, follow_offsets(f"{checkpoint}-offsets", write), checkpoint)
+
+
 def read_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     """All rows the stream committed to `sink` (empty when no batch had rows)."""
     try:

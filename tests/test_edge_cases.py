@@ -84,6 +84,11 @@ def test_page_statuses_match_model(spark):
     assert status[15] == "no_wid" and status[16] == "no_wid"
 
 
+def test_other_white_space_is_not_blank(spark):
+    found = SP.validate_page_dump(frame(spark, [" \t\r\n", "\f", "\v ", "\u00a0", "\u0085", "\n\n"])).orderBy("line_id").collect()
+    assert [row.status for row in found] == ["blank", "broken", "broken", "broken", "broken", "blank"]
+
+
 def test_page_scan_defaults(spark):
     rows = {r.line_id: r for r in SP.scan_page_dump(frame(spark, PAGE_LINES)).collect()}
     assert rows[0].wid == 0 and rows[0].title == "xxx"

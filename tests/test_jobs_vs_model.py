@@ -337,7 +337,7 @@ def test_apply_feed_and_current_outputs(spark, tables, ranked, model_weights):
         for _l, wid, title, w in M.rank_pages(ps, weights)
         for i, lr in by_title.get(title, [])
     ]
-    got = C.current_items(catalog.current_titles(spark, tables["dir"]), ranked.weighted)
+    got = catalog.current_items(spark, tables["dir"])
     assert_rows(collect(got), expected)
 
 
