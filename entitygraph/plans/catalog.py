@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entitygraph.functions import json as J
+from entitygraph.operators import classes as CL
 from entitygraph.operators import current as C
 from entitygraph.operators import entities as E
+from entitygraph.operators import fuzzy_titles as FT
 from entitygraph.operators import history as H
 from entitygraph.operators import items as I
 from entitygraph.operators import links as L
@@ -249,6 +251,18 @@ def unmatched_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.unmatched_items(keys, titles)
 
 
+def fuzzy_title_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For items whose title no page has, the page titles that differ by one character."""
+    index = _stored(spark, L.title_index(_pages(spark, tables_dir)), "title-index")
+    keys = E.item_title_keys(_entities(spark, tables_dir)).join(index, "title", "left_anti")
+    return FT.fuzzy_title_matches(_stored(spark, keys.select("line_id", "id", "title"), "unmatched"), index)
+
+
+def item_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All direct and inherited classes of every item, with their distance."""
+    return CL.item_classes(_relationships(spark, tables_dir), new_scratch_dir(spark, "classes"))
+
+
 def pages_without_item(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page titles no item names as its English-wiki title."""
     keys = E.item_title_keys(_entities(spark, tables_dir))
