@@ -213,9 +213,14 @@ def write_packages(
     written.select(F.col("value").cast("string")).write.text(path)
 
 
+def arrow_path(path: str) -> str:
+    """A path as Hadoop writes it, in the form that Arrow knows: ``file:/a`` and ``s3a://b/a`` differ."""
+    return re.sub(r"^s3[an]://", "s3://", re.sub(r"^file:/+", "file:///", path))
+
+
 def open_package(path: str) -> NativeFile:
     """Opens a file of any store that Arrow reaches, for reads at any place."""
-    store, name = fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
+    store, name = fs.FileSystem.from_uri(arrow_path(path))
     return store.open_input_file(name)
 
 

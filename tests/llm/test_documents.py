@@ -128,6 +128,11 @@ def test_archives(spark):
     assert [r["record_id"] for r in found if r["record_type"] == "revisit"] == ["urn:page:2"]
 
 
+def test_paths_are_named_as_arrow_knows_them():
+    names = ["file:/a/b", "file:///a/b", "s3a://bucket/a", "s3n://bucket/a", "s3://bucket/a", "hdfs://host/a"]
+    assert [archives.arrow_path(name) for name in names] == ["file:///a/b"] * 2 + ["s3://bucket/a"] * 3 + ["hdfs://host/a"]
+
+
 def test_large_directories_are_read():
     file = io.BytesIO()
     with zipfile.ZipFile(file, "w") as package:
