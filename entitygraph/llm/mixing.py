@@ -1,14 +1,14 @@
 """Mixes sources to target weights by entropy balancing.
 
 Each document gets a rate, the number of times it should appear in the mix.
-Among all rates that give every source its target number of words and keep
-its mean document length, those nearest to one copy each (in relative
-entropy) are exponential in the document's size. As both are scaled by the same
-ratio, the exponent does not vary with the size: all documents of a source get
-the rate target / size of the source. Newton steps on the convex dual find it: Spark sums the moments of all sources in one pass per
-step, and the steps themselves are 2 x 2 systems per source. Rates are then
-rounded into whole copies so that what is left over by one document is made up
-for by the next.
+Among all rates that give every source its target number of words and repeat no
+document more often than allowed, those nearest to one copy each (in relative
+entropy) are exponential in the document's size, up to the limit: a source that
+grows does so mostly by its long documents, which cost the fewest repeats, and
+one that shrinks gives up its long documents first. The exponent of each source is
+found by Newton steps on the convex dual: Spark sums the words and their slope for
+all sources in one pass per step. Rates are then rounded into whole copies so that
+what is left over by one document is made up for by the next.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entitygraph.llm.joins import bounded_broadcast
+from entitygraph.llm.joins import BROADCAST_ROWS, bounded_broadcast
 from entitygraph.session import new_scratch_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -49,40 +49,46 @@ def share_targets(sizes: dict[str | None, int], total: float, most: float, weigh
     return targets
 
 
-def balance(histogram: DataFrame, sources: pd.DataFrame) -> np.ndarray:
-    """The exponents (a, b) of each source: a document of size s gets the rate exp(a + b * s / mean size).
+def per_source(frame: DataFrame, n_sources: int) -> DataFrame:
+    """Marks a table with at most one row per source for broadcast while there are few sources."""
+    return F.broadcast(frame) if n_sources <= BROADCAST_ROWS else frame
 
-    ``sources`` has a row per source: number, n, size, target. ``histogram``
-    has number, size, n. Sources without words or with a target of 0 get the
-    rate 0 (an exponent of minus infinity).
+
+def balance(histogram: DataFrame, sources: pd.DataFrame, most: int) -> np.ndarray:
+    """The tilt of each source: a document of s words gets the rate exp(tilt * s), but at most ``most``.
+
+    ``sources`` has a row per source: size, target. ``histogram`` has number
+    (the row in ``sources``), size, n. A source without words has the tilt 0,
+    one with a target of 0 the tilt minus infinity.
     """
-    mean = (sources["size"] / sources["n"]).to_numpy(float)
-    ratio = np.divide(sources["target"], sources["size"], out=np.zeros(len(sources)), where=sources["size"] > 0)
-    wanted = ratio * sources["n"].to_numpy(float)
-    dual = np.zeros((len(sources), 2))
-    dual[ratio == 0, 0] = -np.inf
-    live = np.flatnonzero(ratio > 0)
+    size, target = sources["size"].to_numpy(float), sources["target"].to_numpy(float)
+    ratio = np.divide(target, size, out=np.ones(len(sources)), where=size > 0)
+    with np.errstate(divide="ignore"):
+        # At these tilts even documents of one word have too low a rate, or all have the highest.
+        low, high = np.minimum(np.log(ratio), 0), np.where(ratio > 1, np.log(most), 0.0)
+    tilt = np.where(ratio == 0, low, np.where(ratio >= most * (1 - TOLERANCE), high, 0.0))
+    live = np.flatnonzero((ratio > 0) & (ratio < most * (1 - TOLERANCE)) & (size > 0))
     spark = histogram.sparkSession
+    rate = F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(most)))
+    words = F.col("n") * F.col("size") * rate
     for _ in range(STEPS):
         if not len(live):
-            return dual
-        rows = [(int(i), float(dual[i, 0]), float(dual[i, 1]), float(mean[i])) for i in live]
-        now = spark.createDataFrame(rows, "number int, a double, b double, mean double")
-        scaled = F.col("size") / F.col("mean")
-        rate = F.col("n") * F.exp(F.col("a") + F.col("b") * scaled)
-        moments = [F.sum(rate * F.pow(scaled, F.lit(float(power)))).alias(f"m{power}") for power in range(3)]
-        sums = histogram.join(F.broadcast(now), "number").groupBy("number").agg(*moments).toPandas()
-        sums = sums.set_index("number").loc[live]
-        m0, m1, m2 = (sums[f"m{power}"].to_numpy() for power in range(3))
-        # Mean size is 1 in these units: both the documents and the words are to be scaled by the ratio.
-        gaps = np.stack([wanted[live] - m0, wanted[live] - m1], axis=1)
-        far = np.abs(gaps).max(axis=1) > TOLERANCE * wanted[live]
-        hessians = np.stack([m0, m1, m1, m2], axis=1).reshape(-1, 2, 2)
-        steps = (np.linalg.pinv(hessians[far], rcond=1e-12) @ gaps[far][:, :, None])[:, :, 0]
-        # A step is shortened so that no exponent at the mean size moves by more than 1.
-        steps /= np.maximum(1, np.abs(steps).sum(axis=1))[:, None]
-        live = live[far]
-        dual[live] += steps
+            return tilt
+        now = spark.createDataFrame([(int(i), float(tilt[i])) for i in live], "number int, tilt double")
+        sums = histogram.join(per_source(now, len(live)), "number").groupBy("number").agg(
+            F.sum(words).alias("words"), F.sum(F.when(rate < most, words * F.col("size")).otherwise(0.0)).alias("slope")
+        )
+        sums = sums.toPandas().set_index("number").loc[live]
+        given, slope = sums["words"].to_numpy(), sums["slope"].to_numpy()
+        far = np.abs(given - target[live]) > TOLERANCE * target[live]
+        live, given, slope = live[far], given[far], slope[far]
+        short = given < target[live]
+        low[live] = np.where(short, tilt[live], low[live])
+        high[live] = np.where(short, high[live], tilt[live])
+        with np.errstate(all="ignore"):
+            step = tilt[live] + np.log(target[live] / given) * given / slope
+        inside = (step > low[live]) & (step < high[live])
+        tilt[live] = np.where(inside, step, (low[live] + high[live]) / 2)
     raise RuntimeError("the targets could not be met")
 
 
@@ -147,33 +153,30 @@ def mix_measured(spark: SparkSession, sized: DataFrame, growth: float, most: int
     rows = [(row["source"], i, row["n"], row["size"], targets[row["source"]]) for i, row in enumerate(found)]
     sources = pd.DataFrame(rows, columns=["source", "number", "n", "size", "target"])
     schema = "source string, number int, n long, source_size long, target double"
-    named = F.broadcast(spark.createDataFrame(rows, schema))
+    named = per_source(spark.createDataFrame(rows, schema), len(rows))
     numbered = sized.alias("d").join(named.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
     numbered = numbered.select("row", "doc_id", "size", "tie", "number", "n", "source_size")
     numbered.groupBy("number", "size").agg(F.count("*").alias("n")).write.parquet(f"{path}/histogram")
-    dual = balance(spark.read.parquet(f"{path}/histogram"), sources)
-    mean = (sources["size"] / sources["n"]).to_numpy(float)
-    exponents = [(i, float(a), float(b), float(m) or 1.0) for i, ((a, b), m) in enumerate(zip(dual, mean))]
-    solved = F.broadcast(spark.createDataFrame(exponents, "number int, a double, b double, mean double"))
+    tilts = balance(spark.read.parquet(f"{path}/histogram"), sources, most)
+    solved = spark.createDataFrame([(i, float(tilt)) for i, tilt in enumerate(tilts)], "number int, tilt double")
     # Rounded, so that the order in which Spark adds up sums cannot change a copy.
-    rate = F.round(F.least(F.exp(F.col("a") + F.col("b") * F.col("size") / F.col("mean")), F.lit(float(most))), 7)
-    rated = numbered.join(solved, "number").withColumn("rate", rate)
+    rate = F.round(F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(most))), 7)
+    rated = numbered.join(per_source(solved, len(rows)), "number").withColumn("rate", rate)
     rounded = "row long, doc_id long, number int, size long, rate double, copies int"
+    needed = ["row", "doc_id", "tie", "number", "size", "rate", "stratum"]
+    deal = lambda strata: F.pmod(F.xxhash64("doc_id", "tie"), F.ceil(strata))
+    copy = lambda docs: docs.select(needed).groupBy("number", "stratum").applyInPandas(
+        lambda group: round_copies(group, most), rounded
+    )
     # A document with more words than a stratum has on average cannot be made up for in its own. There is less
     # than one per stratum; they are rounded first, and all other documents of the source make up for them.
     heavy = F.col("size") > STRATUM * F.col("source_size") / F.col("n")
-    needed = ["row", "doc_id", "tie", "number", "size", "rate"]
-    rated.where(heavy).select(needed).groupBy("number").applyInPandas(
-        lambda group: round_copies(group, most), rounded
-    ).write.parquet(f"{path}/heavy")
+    copy(rated.where(heavy).withColumn("stratum", deal(F.col("n") / STRATUM**2))).write.parquet(f"{path}/heavy")
     heavy_copies = spark.read.parquet(f"{path}/heavy")
     owed = F.sum((F.col("rate") - F.col("copies")) * F.col("size")).alias("owed")
     left = heavy_copies.groupBy("number").agg(owed, F.sum("size").alias("heavy_size"))
     change = F.coalesce(F.try_divide("owed", F.col("source_size") - F.col("heavy_size")), F.lit(0.0))
     rate = F.round(F.least(F.greatest(F.col("rate") + change, F.lit(0.0)), F.lit(float(most))), 7)
-    stratum = F.pmod(F.xxhash64("doc_id", "tie"), F.ceil(F.col("n") / STRATUM))
-    light = rated.where(~heavy).join(F.broadcast(left), "number", "left").withColumns({"rate": rate, "stratum": stratum})
-    copies = light.select(*needed, "stratum").groupBy("number", "stratum").applyInPandas(
-        lambda group: round_copies(group, most), rounded
-    )
+    light = rated.where(~heavy).join(per_source(left, len(rows)), "number", "left").withColumn("rate", rate)
+    copies = copy(light.withColumn("stratum", deal(F.col("n") / STRATUM)))
     return copies.union(heavy_copies).join(named, "number").select("row", "doc_id", "source", "size", "source_size", "target", "copies")

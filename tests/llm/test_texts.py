@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -115,6 +116,33 @@ def test_mix_meets_targets(spark):
     assert repeated.columns == table.columns and repeated.count() == sum(row["copies"] for row in found)
 
 
+def test_tilts_match_a_search_by_halves(spark):
+    draw = np.random.default_rng(2)
+    sizes = [draw.geometric(0.01, 3000), np.append(draw.geometric(0.02, 500), 90_000), np.array([0, 0]), np.array([7]), np.array([3, 5])]
+    ratios = [0.3, 0.6, 1.0, 2.0, 1.0]
+    sizes, ratios = sizes + sizes[:2], ratios + [1.2, 1.97]
+    rows = [(i, int(size), int(n)) for i, group in enumerate(sizes) for size, n in zip(*np.unique(group, return_counts=True))]
+    sources = pd.DataFrame({"size": [group.sum() for group in sizes], "target": [r * group.sum() for r, group in zip(ratios, sizes)]})
+    tilts = mixing.balance(spark.createDataFrame(rows, "number int, size long, n long"), sources, 2)
+    for group, ratio, tilt in zip(sizes, ratios, tilts):
+        low, high = -20.0, 1.0
+        for _ in range(100):
+            middle = (low + high) / 2
+            words = (group * np.exp(np.minimum(middle * group, np.log(2)))).sum()
+            low, high = (middle, high) if words < ratio * group.sum() else (low, middle)
+        words = (group * np.exp(np.minimum(tilt * group, np.log(2)))).sum()
+        assert words == pytest.approx(ratio * group.sum(), rel=1e-8)
+        assert ratio == 2 or not group.any() or tilt == pytest.approx(high, rel=1e-6, abs=1e-12)
+
+
+def test_mix_prefers_long_documents_when_a_source_grows(spark):
+    rows = [(i, source, "w " * (10 + 90 * (i % 2))) for i in range(1000) for source in ("a", "b", "c")]
+    table = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = mixing.mix(spark, table, F.col("doc_id"), F.col("source"), F.col("text"), growth=1.0).toPandas()
+    mean = found.groupby(["source", "size"])["copies"].mean().to_dict()
+    assert mean["a", 100] > mean["a", 10] > 1 and mean["c", 100] < mean["c", 10] < 1
+
+
 def test_mix_makes_up_for_a_very_long_document(spark, monkeypatch):
     monkeypatch.setattr(mixing, "STRATUM", 50)
     rows = [(i, "a", "w " * (1 + i % 5)) for i in range(1000)] + [(1000, "a", "w " * 1001)]
