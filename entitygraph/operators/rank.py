@@ -72,6 +72,24 @@ def loop_partitions(spark: SparkSession, n_edges: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(n_edges / EDGES_PER_PARTITION))
 
 
+@dataclass
+class PushGraph:
+    """A link graph made ready for rounds that push rank along its edges."""
+
+    vertices: DataFrame
+    edges: DataFrame
+    n_vertices: int
+    partitions: int
+    cold_edges: DataFrame
+    hot_edges: DataFrame | None
+    hot: DataFrame
+
+    def unpersist(self) -> None:
+        self.cold_edges.unpersist()
+        if self.hot_edges is not None:
+            self.hot_edges.unpersist()
+
+
 @dataclass
 class PageRankResult:
     """Weights per vertex and the per-round report, both backed by written tables."""
@@ -132,9 +150,41 @@ def pagerank_from_multiplicity(
 ) -> PageRankResult:
     """Delta PageRank over distinct edges ``(src, dst, links)``."""
     spark = multiplicity.sparkSession
+    rounds_path = f"{folder}/rounds"
+    graph = stage_graph(multiplicity, folder, hot_factor, hot_min_degree)
+    d0 = graph.vertices.select(
+        "wid",
+        F.lit(RESET).alias("delta"),
+        ((F.lit(RESET) > tolerance) & (F.col("out_links") > 0)).alias("fwd"),
+    )
+    round_no, total_raw = push_rank(graph, d0, rounds_path, tolerance)
+    graph.unpersist()
+
+    rounds = spark.read.parquet(rounds_path)
+    scale = graph.n_vertices / total_raw if total_raw > 0 else 0.0
+    weights = rounds.groupBy("wid").agg((F.sum("delta") * F.lit(scale)).alias("weight"))
+    weights.write.mode("errorifexists").parquet(f"{folder}/weights")
+    report = rounds.groupBy(F.col("round_no").cast("int").alias("round_no")).agg(
+        F.count(F.when(F.col("delta") > 0, 1)).alias("nonzero"),
+        F.count(F.when(F.col("fwd"), 1)).alias("forwarding"),
+        F.sum("delta").alias("delta_sum"),
+    )
+    return PageRankResult(
+        weights=spark.read.parquet(f"{folder}/weights"),
+        rounds=report,
+        vertex_count=graph.n_vertices,
+        round_count=round_no + 1,
+        folder=folder,
+    )
+
+
+def stage_graph(
+    multiplicity: DataFrame, folder: str, hot_factor: int = 4, hot_min_degree: int = 10_000
+) -> PushGraph:
+    """Writes the vertices and weighted edges of ``(src, dst, links)`` below `folder` and caches the edges."""
+    spark = multiplicity.sparkSession
     edges_path = f"{folder}/edges"
     vertices_path = f"{folder}/vertices"
-    rounds_path = f"{folder}/rounds"
 
     multiplicity.write.mode("errorifexists").parquet(f"{folder}/multiplicity")
     mult = spark.read.parquet(f"{folder}/multiplicity")
@@ -180,36 +230,18 @@ def pagerank_from_multiplicity(
         cold_edges, hot_edges = all_edges, None
     cold_edges = cold_edges.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
 
-    d0 = vertices.select(
-        "wid",
-        F.lit(RESET).alias("delta"),
-        ((F.lit(RESET) > tolerance) & (F.col("out_links") > 0)).alias("fwd"),
-    )
-    with session_conf(spark, {**LOOP_CONF, "spark.sql.shuffle.partitions": str(parts)}):
-        round_no, total_raw = _iterate(
-            spark, d0, cold_edges, hot_edges, hot, rounds_path, tolerance
-        )
+    return PushGraph(vertices, all_edges, n_vertices, parts, cold_edges, hot_edges, hot)
 
-    cold_edges.unpersist()
-    if hot_edges is not None:
-        hot_edges.unpersist()
 
-    rounds = spark.read.parquet(rounds_path)
-    scale = n_vertices / total_raw if total_raw > 0 else 0.0
-    weights = rounds.groupBy("wid").agg((F.sum("delta") * F.lit(scale)).alias("weight"))
-    weights.write.mode("errorifexists").parquet(f"{folder}/weights")
-    report = rounds.groupBy(F.col("round_no").cast("int").alias("round_no")).agg(
-        F.count(F.when(F.col("delta") > 0, 1)).alias("nonzero"),
-        F.count(F.when(F.col("fwd"), 1)).alias("forwarding"),
-        F.sum("delta").alias("delta_sum"),
-    )
-    return PageRankResult(
-        weights=spark.read.parquet(f"{folder}/weights"),
-        rounds=report,
-        vertex_count=n_vertices,
-        round_count=round_no + 1,
-        folder=folder,
-    )
+def push_rank(graph: PushGraph, d0: DataFrame, rounds_path: str, tolerance: float) -> tuple[int, float]:
+    """Pushes the deltas ``(wid, delta, fwd)`` along the edges until none exceeds the tolerance.
+
+    Deltas may be negative. Every round is written below `rounds_path`. Returns
+    the last round's number and the sum of all deltas.
+    """
+    spark = d0.sparkSession
+    with session_conf(spark, {**LOOP_CONF, "spark.sql.shuffle.partitions": str(graph.partitions)}):
+        return _iterate(spark, d0, graph.cold_edges, graph.hot_edges, graph.hot, rounds_path, tolerance)
 
 
 def _iterate(
@@ -243,7 +275,7 @@ def _iterate(
             )
         nxt = msgs.groupBy(F.col("dst").alias("wid")).agg(
             F.sum("msg").alias("delta"), F.max("dst_has_out").alias("_has_out")
-        ).select("wid", "delta", ((F.col("delta") > tolerance) & F.col("_has_out")).alias("fwd"))
+        ).select("wid", "delta", ((F.abs("delta") > tolerance) & F.col("_has_out")).alias("fwd"))
         round_no += 1
         stats = _write_round(nxt, f"{rounds_path}/round_no={round_no}", tolerance, f"pagerank_round_{round_no}")
         total_raw += float(stats["delta_sum"])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from entitygraph.functions import json as J
 from entitygraph.operators import classes as CL
+from entitygraph.operators import communities as CM
 from entitygraph.operators import current as C
 from entitygraph.operators import entities as E
 from entitygraph.operators import fuzzy_titles as FT
@@ -25,6 +26,7 @@ from entitygraph.operators import links as L
 from entitygraph.operators import offsets as OF
 from entitygraph.operators import profiles as PR
 from entitygraph.operators import rank as R
+from entitygraph.operators import rank_update as RU
 from entitygraph.operators.skew import lookup
 from entitygraph.plans import build as B
 from entitygraph.plans import refresh as RF
@@ -126,6 +128,32 @@ def graph_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.graph_vertices(L.edge_counts(L.explode_links(pages), L.title_index(pages)))
 
 
+def page_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The community of every page in the link graph, to split it by subject."""
+    pages = _staged_pages(spark, tables_dir)
+    edges = _stored(spark, L.edge_counts(L.explode_links(pages), L.title_index(pages)), "edges")
+    return CM.page_communities(edges, new_scratch_dir(spark, "communities"))
+
+
+def update_page_weights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page weights without and with the newest file of the page dump: wid, old_weight, new_weight.
+
+    The dump without its newest file is ranked first, as an earlier run would
+    have done. Its weights are then adjusted to the whole dump and written, so that
+    the next file can be added in the same way.
+    """
+    newest = T.read_page_lines(spark, tables_dir).agg(F.max("dump_file")).first()[0]
+    pages = _staged_pages(spark, tables_dir)
+    sides = {"old_weight": pages.filter(F.col("dump_file") < F.lit(newest)), "new_weight": pages}
+    weights, earlier = [], None
+    for name, side in sides.items():
+        folder = new_scratch_dir(spark, "weights")
+        RU.write_weights(L.edge_counts(L.explode_links(side), L.title_index(side)), folder, earlier)
+        weights.append(RU.read_weights(spark, folder).withColumnRenamed("weight", name))
+        earlier = folder
+    return weights[0].join(weights[1], "wid", "full")
+
+
 def dead_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link targets no readable page carries, with link and page counts."""
     pages = _staged_pages(spark, tables_dir)
