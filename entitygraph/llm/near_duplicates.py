@@ -91,28 +91,54 @@ def with_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
 def compare_with_first(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Links between the texts of each bucket and the one with the smallest row number."""
     firsts = members.groupBy("bucket").agg(F.min("row").alias("a"))
-    pairs = members.withColumnRenamed("row", "b").join(firsts, "bucket").where("a != b")
+    pairs = lookup(members.withColumnRenamed("row", "b"), firsts, "bucket").where("a != b")
     return compare_pairs(pairs.select("a", "b"), texts)
 
 
+def open_members(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several groups.
+
+    Adds the bucket's number of texts (n), its largest group (main) and the texts of that (n_main).
+    """
+    groups = members.groupBy("bucket", "grp").agg(F.count("*").alias("size"))
+    largest = groups.groupBy("bucket").agg(F.sum("size").alias("n"), F.max(F.struct("size", "grp")).alias("top"))
+    largest = largest.where("top.size < n").select(
+        "bucket", "n", F.col("top.grp").alias("main"), F.col("top.size").alias("n_main")
+    )
+    return lookup(members, largest, "bucket").where("n IS NOT NULL")
+
+
+def deal_blocks(large: DataFrame) -> DataFrame:
+    """Copies the texts of large buckets to blocks, named by i and j, in which they are compared.
+
+    Texts of a bucket's largest group are alike already, so they meet only the
+    texts outside it: each is copied once per ``HALF_BLOCK`` outsiders, however
+    large its own group is. Outsiders meet all texts of the bucket.
+    """
+    outer = F.ceil((F.col("n") - F.col("n_main")) / HALF_BLOCK).cast("int")
+    inner = F.ceil(F.col("n_main") / HALF_BLOCK).cast("int")
+    inside = F.col("grp") == F.col("main")
+    place = F.xxhash64("row")
+    # Parts of outsiders come first, then those of the largest group.
+    part = F.when(inside, outer + F.pmod(place, inner)).otherwise(F.pmod(place, outer)).cast("int")
+    last = F.when(inside, outer).otherwise(outer + inner) - 1
+    dealt = large.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    # Each block joins two parts, and also compares the texts within each.
+    ends = F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")
+    return dealt.where("part != other").select(*large.columns, *ends)
+
+
 def compare_rest(members: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Links between texts that share a bucket and not a group; ``members`` has bucket, row and grp.
 
     The links of small buckets and those of large ones.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("grp").alias("low"), F.max("grp").alias("high"))
-    still_open = members.join(sizes.where("low != high").select("bucket", "n"), "bucket")
-    small = still_open.where(F.col("n") <= SMALL_BUCKET).drop("n")
+    still_open = open_members(members)
+    small = still_open.where(F.col("n") <= SMALL_BUCKET).select("bucket", "row", "grp")
     other = small.select("bucket", F.col("row").alias("b"), F.col("grp").alias("other"))
     pairs = small.withColumnRenamed("row", "a").join(other, "bucket").where("a < b AND grp != other")
-    large = still_open.where(F.col("n") > SMALL_BUCKET).withColumn("parts", F.ceil(F.col("n") / HALF_BLOCK).cast("int"))
-    part = F.pmod(F.xxhash64("row"), F.col("parts")).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    blocks = large.join(texts, "row").withColumn("part", part).withColumn("other", every)
-    # The texts of two parts meet in one block, which also compares those within each part.
-    blocks = blocks.where("part != other OR parts = 1").select(
-        *("bucket", "row", "grp", "text", "bands"), F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")
-    )
+    large = still_open.where(F.col("n") > SMALL_BUCKET)
+    blocks = deal_blocks(large.join(texts, "row")).select("bucket", "row", "grp", "text", "bands", "i", "j")
     return compare_pairs(pairs.select("a", "b"), texts), blocks.groupBy("bucket", "i", "j").applyInPandas(
         compare_block, "a long, b long"
     )
@@ -158,7 +184,8 @@ def group_documents(
     texts = spark.read.parquet(f"{path}/texts")
 
     compare_with_first(members, texts).write.parquet(f"{path}/links/step=0")
-    grouped = with_groups(members, spark.read.parquet(f"{path}/links"))
+    with_groups(members, spark.read.parquet(f"{path}/links")).write.parquet(f"{path}/grouped")
+    grouped = spark.read.parquet(f"{path}/grouped")
     for step, links in enumerate(compare_rest(grouped, texts), 1):
         links.write.parquet(f"{path}/links/step={step}")
     groups = with_groups(equal.withColumnRenamed("first", "row"), spark.read.parquet(f"{path}/links"))

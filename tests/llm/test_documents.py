@@ -78,6 +78,21 @@ def test_near_duplicates_match_brute_force(spark):
     assert kept.columns == table.columns and {row["doc_id"] for row in kept.collect()} == set(root)
 
 
+def test_texts_of_a_large_group_are_hardly_copied(spark):
+    def dealt(groups):
+        rows = [(1, row, grp) for row, grp in enumerate(groups)] + [(2, 0, 5), (2, 1, 5)]
+        members = spark.createDataFrame(rows, "bucket long, row long, grp long")
+        return near_duplicates.deal_blocks(near_duplicates.open_members(members)).toPandas()
+
+    # One outsider meets each part of the large group, whose texts are not copied.
+    assert len(dealt([7] * 5000 + [9])) == 5000 + 20
+    groups = [7] * 700 + [8] * 300 + [9] * 20
+    blocks = dealt(groups)
+    met = {(a, b) for _, block in blocks.groupby(["i", "j"]) for a in block["row"] for b in block["row"]}
+    assert set(blocks["bucket"]) == {1}
+    assert all((a, b) in met for a in range(len(groups)) for b in range(a) if groups[a] != groups[b])
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, 101), (100, 101), (7, 7)] + [(200, i) for i in range(201, 230)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
