@@ -86,6 +86,33 @@ def _text_or(v: Column, default: str) -> Column:
     return F.when(J.is_present(v, "$"), F.try_variant_get(v, "$", "string")).otherwise(F.lit(default))
 
 
+def _statements(entity: Column) -> Column:
+    """All elements of every array value of an object `claims`."""
+    claims = F.coalesce(J.as_map(entity, "$.claims"), J.empty_variant_map())
+    return F.flatten(
+        F.transform(
+            F.map_values(claims),
+            lambda s: F.coalesce(J.as_array(s, "$"), J.empty_variant_array()),
+        )
+    )
+
+
+def _has_datavalue(s: Column) -> Column:
+    """True for a statement whose `mainsnak` and its `datavalue` are objects."""
+    return J.is_object(s, "$.mainsnak") & J.is_object(s, "$.mainsnak.datavalue")
+
+
+def _names_item(s: Column) -> Column:
+    """True for a statement with a datavalue whose `value` is an object with `entity-type` ``item``."""
+    return J.is_object(s, "$.mainsnak.datavalue.value") & F.coalesce(
+        J.string_field(s, '$.mainsnak.datavalue.value["entity-type"]') == ITEM, F.lit(False)
+    )
+
+
+def _snak_property(s: Column) -> Column:
+    return _text_or(J.field(s, "$.mainsnak.property"), NO_PROPERTY)
+
+
 def statement_targets(entity: Column) -> Column:
     """Array of ``struct(dest, property)`` for every item-valued main snak.
 
@@ -95,34 +122,39 @@ def statement_targets(entity: Column) -> Column:
     property comes from the snak, not from the claims key. No statement is
     de-duplicated.
     """
-    claims = F.coalesce(J.as_map(entity, "$.claims"), J.empty_variant_map())
-    statements = F.flatten(
-        F.transform(
-            F.map_values(claims),
-            lambda s: F.coalesce(J.as_array(s, "$"), J.empty_variant_array()),
-        )
-    )
-    item_valued = F.filter(
-        statements,
-        lambda s: J.is_object(s, "$.mainsnak")
-        & J.is_object(s, "$.mainsnak.datavalue")
-        & J.is_object(s, "$.mainsnak.datavalue.value")
-        & F.coalesce(
-            J.string_field(s, '$.mainsnak.datavalue.value["entity-type"]') == ITEM, F.lit(False)
-        ),
-    )
     return F.transform(
-        item_valued,
+        F.filter(_statements(entity), lambda s: _has_datavalue(s) & _names_item(s)),
         lambda s: F.struct(
             F.concat(
                 F.lit("Q"),
                 _text_or(J.field(s, '$.mainsnak.datavalue.value["numeric-id"]'), NO_TARGET_NUMBER),
             ).alias("dest"),
-            _text_or(J.field(s, "$.mainsnak.property"), NO_PROPERTY).alias("property"),
+            _snak_property(s).alias("property"),
         ),
     )
 
 
+def item_facts(entities: DataFrame) -> DataFrame:
+    """The statements of items that are no relationships: id, property, value_type and value (variant).
+
+    One row per main snak with an object `datavalue` that does not name an item:
+    texts, dates, quantities, properties and the like. `value` is null when it
+    is absent or JSON null. Repeated statements and item lines are kept.
+    """
+
+    def fact(s: Column) -> Column:
+        value = J.field(s, "$.mainsnak.datavalue.value")
+        return F.struct(
+            _snak_property(s).alias("property"),
+            J.string_field(s, "$.mainsnak.datavalue.type").alias("value_type"),
+            F.when(~F.is_variant_null(value), value).alias("value"),
+        )
+
+    facts = F.filter(_statements(F.col("entity")), lambda s: _has_datavalue(s) & ~_names_item(s))
+    rows = select_items(entities).select(source_id(F.col("entity")).alias("id"), F.explode(F.transform(facts, fact)).alias("f"))
+    return rows.select("id", "f.property", "f.value_type", "f.value")
+
+
 def label(entity: Column, languages: Sequence[str] = DEFAULT_LANGUAGES) -> Column:
     """The entity's label in the first of the languages that has one as text, else null."""
     return F.coalesce(*[J.string_field(entity, f'$.labels["{lang}"].value') for lang in languages])
@@ -197,14 +229,8 @@ def keyed_items(
     )
 
 
-def entity_terms(entities: DataFrame, languages: Sequence[str] = DEFAULT_LANGUAGES) -> DataFrame:
-    """Kept labels, descriptions and aliases, one row per text.
-
-    Columns: line_id, id, field, lang, pos, value. Labels and descriptions
-    give pos 0; each alias gives its position in the language's list. The
-    rows of one entity are built as one array and exploded once, so the
-    dump is scanned a single time.
-    """
+def term_list(entity: Column, languages: Sequence[str] = DEFAULT_LANGUAGES) -> Column:
+    """Kept labels, descriptions and aliases as an array of ``struct(field, lang, pos, value)``."""
     langs = list(languages)
 
     def term(field_name: str, lang: Column, pos: Column, entry: Column) -> Column:
@@ -220,13 +246,12 @@ def entity_terms(entities: DataFrame, languages: Sequence[str] = DEFAULT_LANGUAG
         return lambda e: term(field_name, e["key"], F.lit(0), e["value"])
 
     parts = [
-        F.transform(F.map_entries(_kept(F.col("entity"), name, langs)), single(name))
-        for name in ("labels", "descriptions")
+        F.transform(F.map_entries(_kept(entity, name, langs)), single(name)) for name in ("labels", "descriptions")
     ]
     parts.append(
         F.flatten(
             F.transform(
-                F.map_entries(_kept(F.col("entity"), "aliases", langs)),
+                F.map_entries(_kept(entity, "aliases", langs)),
                 lambda e: F.transform(
                     F.coalesce(J.as_array(e["value"], "$"), J.empty_variant_array()),
                     lambda x, i: term("aliases", e["key"], i, x),
@@ -234,7 +259,18 @@ def entity_terms(entities: DataFrame, languages: Sequence[str] = DEFAULT_LANGUAG
             )
         )
     )
-    return entities.select("line_id", "id", F.explode(F.concat(*parts)).alias("t")).select(
+    return F.concat(*parts)
+
+
+def entity_terms(entities: DataFrame, languages: Sequence[str] = DEFAULT_LANGUAGES) -> DataFrame:
+    """Kept labels, descriptions and aliases, one row per text.
+
+    Columns: line_id, id, field, lang, pos, value. Labels and descriptions
+    give pos 0; each alias gives its position in the language's list. The
+    rows of one entity are built as one array and exploded once, so the
+    dump is scanned a single time.
+    """
+    return entities.select("line_id", "id", F.explode(term_list(F.col("entity"), languages)).alias("t")).select(
         "line_id", "id", "t.field", "t.lang", "t.pos", "t.value"
     )
 

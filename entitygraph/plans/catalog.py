@@ -23,10 +23,12 @@ from entitygraph.operators import fuzzy_titles as FT
 from entitygraph.operators import history as H
 from entitygraph.operators import items as I
 from entitygraph.operators import links as L
+from entitygraph.operators import names as N
 from entitygraph.operators import offsets as OF
 from entitygraph.operators import profiles as PR
 from entitygraph.operators import rank as R
 from entitygraph.operators import rank_update as RU
+from entitygraph.operators import redirects as RD
 from entitygraph.operators.skew import lookup
 from entitygraph.plans import build as B
 from entitygraph.plans import refresh as RF
@@ -38,8 +40,10 @@ from entitygraph.sources import feed as SF
 from entitygraph.sources import pages as SP
 from entitygraph.sources import tables as T
 from entitygraph.sources import text as TX
+from entitygraph.streaming import change_log as CG
 from entitygraph.streaming import current_table as CT
 from entitygraph.streaming import feed_stream as FS
+from entitygraph.streaming import keyed_table as KT
 from entitygraph.streaming import outputs as O
 
 
@@ -160,6 +164,12 @@ def dead_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.dead_links(L.explode_links(pages), pages)
 
 
+def redirect_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each redirect page finally leads: title, target, wid, hops."""
+    titles = RD.current_redirects(SP.page_redirects(T.read_page_lines(spark, tables_dir)))
+    return RD.follow_redirects(_stored(spark, titles, "redirects"), new_scratch_dir(spark, "redirect-rounds"))
+
+
 def duplicate_page_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles on several readable lines, with the wid links to them resolve to."""
     return L.duplicate_page_titles(_pages(spark, tables_dir))
@@ -328,6 +338,22 @@ def labelled_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("src", "dest", "property", "src_label", "dest_label", "property_label")
 
 
+def entity_lookup_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Writes the table from names to the items they may mean, with shares by page weight, and reads it back.
+
+    The table lies at `path`, or in a fresh scratch folder;
+    `entitygraph.operators.names.look_up` reads one name of it.
+    """
+    content = F.struct(SE.enwiki_title(F.col("entity")).alias("title"), N.item_names(F.col("entity")).alias("names"))
+    entities = _entities(spark, tables_dir).withColumn("found", F.when(F.col("type") == SE.ITEM, content))
+    items = E.select_items(C.dump_heads(entities, "found")).select("id", "found.title", "found.names")
+    weighted = ranked_pages(spark, tables_dir).weighted
+    meanings = N.name_meanings(N.weigh_items(_stored(spark, items, "named-items"), weighted))
+    path = path or new_scratch_dir(spark, "entity-lookup")
+    N.write_lookup(N.add_shares(_stored(spark, meanings, "meanings")), path)
+    return spark.read.parquet(path).select("name", "id", "is_label", "weight", "share")
+
+
 def linked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which item's page links to which other item's, and whether a relationship states the pair."""
     entities = _stored(
@@ -370,6 +396,14 @@ def export_relationships(spark: SparkSession, tables_dir: str, brokers: str | No
     )
 
 
+def export_item_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item statements that name no item, written as JSON lines: id, property, value_type, value."""
+    rows = _stored(spark, E.item_facts(_entities(spark, tables_dir)), "item-facts")
+    record = F.to_json(F.struct("id", "property", "value_type", "value")).alias("value")
+    JL.write_json_lines(rows.select(record), f"{new_scratch_dir(spark, 'export')}/item_facts")
+    return rows.withColumn("value", J.json_text("value"))
+
+
 def export_items(spark: SparkSession, tables_dir: str, brokers: str | None = None) -> DataFrame:
     """Weighted items, written as JSON lines and sent to topic items."""
     keyed = E.keyed_items(_entities(spark, tables_dir))
@@ -466,6 +500,26 @@ def apply_entity_feed(spark: SparkSession, tables_dir: str, table: str | None =
     return CT.current_view(spark, f"{run}/table").select("id", "type", "lastrevid", "origin", "line_id")
 
 
+def entity_change_log(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+    """What each day of the feed did to the entities: day, id, change, lastrevid, record.
+
+    The feed is read as a stream that keeps the current entities and the log of
+    changes below `run` (or a fresh scratch folder); running again with the same
+    folder goes on where it stopped.
+    """
+    run = run or new_scratch_dir(spark, "entity-changes")
+    CT.start_table(C.dump_heads(_entities(spark, tables_dir)), f"{run}/table")
+    update, log = CT.upsert_batch(f"{run}/table", f"{run}/quarantine"), CG.log_batch(f"{run}/log")
+
+    def follow(batch: DataFrame, batch_id: int) -> None:
+        update(batch, batch_id)
+        log(batch, batch_id)
+
+    FS.run_batches(FS.read_feed_stream(spark, tables_dir), follow, f"{run}/checkpoint")
+    base = KT.KeyedTable(spark, f"{run}/table").load("base", KT.FIRST).select("id")
+    return CG.read_log(spark, f"{run}/log", base)
+
+
 def _maintained(spark: SparkSession, tables_dir: str, output: O.Output, run: str | None, brokers: str | None) -> DataFrame:
     heads = C.dump_heads(_entities(spark, tables_dir).withColumn("entity", output.content))
     run = run or new_scratch_dir(spark, f"current-{output.topic}")

@@ -33,12 +33,13 @@ def _is_number_kind(k: Column) -> Column:
 
 
 def classify_page_lines(lines: DataFrame) -> DataFrame:
-    """Add status, wid, title, links and links_ok to each page line.
+    """Add status, wid, title, links, links_ok and redirect to each page line.
 
     Columns added: ``status`` (see `validate_page_dump`), ``wid`` bigint and
     ``title`` string after defaults (NULL for unreadable lines), ``links``
-    as ``array<variant>`` (NULL when absent or not an array) and
-    ``links_ok``.
+    as ``array<variant>`` (NULL when absent or not an array),
+    ``links_ok`` and ``redirect`` (the title that the page redirects to, NULL
+    unless it is a string).
     """
     use_json_semantics(lines.sparkSession)
     parsed = J.parse_once(lines, "line", ["line_id", "dump_file", "line"])
@@ -82,6 +83,7 @@ def classify_page_lines(lines: DataFrame) -> DataFrame:
         title_value.alias("_title_value"),
         links_f.isNotNull().alias("_links_present"),
         links_arr.alias("links"),
+        J.string_field(v, "$.redirect").alias("_redirect"),
     )
     obj = F.col("_obj")
     status = (
@@ -128,6 +130,7 @@ def classify_page_lines(lines: DataFrame) -> DataFrame:
             ).alias("title"),
             F.when(obj_readable, F.col("links")).alias("links"),
             "links_ok",
+            F.when(obj_readable, F.col("_redirect")).alias("redirect"),
         )
     )
 
@@ -186,6 +189,12 @@ def scan_page_dump(lines: DataFrame) -> DataFrame:
     return read_pages(lines).drop("targets")
 
 
+def page_redirects(lines: DataFrame) -> DataFrame:
+    """Readable page lines with the title they redirect to, if any: line_id, wid, title, redirect."""
+    readable = classify_page_lines(lines).filter(F.col("status").isin(*READABLE))
+    return readable.select("line_id", "wid", "title", "redirect")
+
+
 def link_target(element: Column) -> Column:
     """The title a link element names: its `id`, or ``"x"`` without one."""
     has_id = J.is_object(element) & J.is_present(element, "$.id")
