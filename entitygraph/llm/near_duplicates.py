@@ -128,12 +128,11 @@ def deal_blocks(large: DataFrame) -> DataFrame:
     return dealt.where("part != other").select(*large.columns, *ends)
 
 
-def compare_rest(members: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Links between texts that share a bucket and not a group; ``members`` has bucket, row and grp.
+def compare_rest(still_open: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links between texts that share a bucket and not a group, from a table as ``open_members`` gives it.
 
     The links of small buckets and those of large ones.
     """
-    still_open = open_members(members)
     small = still_open.where(F.col("n") <= SMALL_BUCKET).select("bucket", "row", "grp")
     other = small.select("bucket", F.col("row").alias("b"), F.col("grp").alias("other"))
     pairs = small.withColumnRenamed("row", "a").join(other, "bucket").where("a < b AND grp != other")
@@ -185,8 +184,8 @@ def group_documents(
 
     compare_with_first(members, texts).write.parquet(f"{path}/links/step=0")
     with_groups(members, spark.read.parquet(f"{path}/links")).write.parquet(f"{path}/grouped")
-    grouped = spark.read.parquet(f"{path}/grouped")
-    for step, links in enumerate(compare_rest(grouped, texts), 1):
+    open_members(spark.read.parquet(f"{path}/grouped")).write.parquet(f"{path}/open")
+    for step, links in enumerate(compare_rest(spark.read.parquet(f"{path}/open"), texts), 1):
         links.write.parquet(f"{path}/links/step={step}")
     groups = with_groups(equal.withColumnRenamed("first", "row"), spark.read.parquet(f"{path}/links"))
     groups.select("digest", "grp").write.parquet(f"{path}/groups")
