@@ -5,10 +5,11 @@ import random
 import zipfile
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from entitygraph.llm import archives, languages, near_duplicates, shingles
+from entitygraph.llm import archives, languages, near_duplicates, shingles, vectors
 from entitygraph.llm.components import connected_components
 from entitygraph.llm.url_filter import Rule, judge_url, url_host, url_path
 from entitygraph.llm.vectors import link_vectors
@@ -129,6 +130,30 @@ def test_vectors_in_several_cells(spark):
     assert {row["vec_id"]: (row["n_links"], row["component_id"]) for row in found} == dict(enumerate(zip(near.sum(axis=1) - 1, root)))
 
 
+def test_vectors_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK_VALUES", 6 * 20)
+    numbers = np.random.default_rng(3)
+    points = numbers.normal(size=(240, 6))
+    points[120:] = points[:120] + numbers.normal(size=(120, 6)) * 0.1
+    labels = np.arange(240) % 120 % 3
+    rows = [(i, v.tolist(), f"label {label}") for i, (v, label) in enumerate(zip(points, labels))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
+    unit = points / np.linalg.norm(points, axis=1)[:, None]
+    near = (unit @ unit.T >= 0.98) & (labels[:, None] == labels)
+    found = link_vectors(spark, table, F.col("vec_id"), F.col("embedding"), F.col("label"), 0.98, per_pivot=25).collect()
+    assert {row["vec_id"]: row["n_links"] for row in found} == dict(enumerate(near.sum(axis=1) - 1))
+
+
+def test_vectors_far_from_all_pivots_are_not_multiplied():
+    numbers = np.random.default_rng(4)
+    points = numbers.normal(size=(1000, 64))
+    batch = pd.DataFrame({"family": 7, "size": 64, "label": 1, "key": range(1000), "n": 1, "vector": list(points)})
+    pivots = {(7, 64): points[:100] / np.linalg.norm(points[:100], axis=1)[:, None]}
+    placed = pd.concat(vectors.assign_cells(iter([batch]), pivots, 0.2))
+    assert len(placed) == 1000
+    assert all(own > max(earlier, default=-1) for own, *earlier in placed["cells"])
+
+
 def test_archives(spark):
     long_page = "<p>" + "é" * 200
     pages = [(1, "http://a/ b", long_page), (2, None, long_page), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (None, "u", "x")]
