@@ -68,9 +68,17 @@ def json_valid(wrapped: Column | str) -> Column:
     )
 
 
+#: Where the parsed value lies in a wrapped text.
+VALUE = "$[0]"
+
+
 def json_value(wrapped: Column | str) -> Column:
-    """The parsed value of a wrapped text (only meaningful when valid)."""
-    return F.try_variant_get(_col(wrapped), "$[0]", "variant")
+    """The parsed value of a wrapped text (only meaningful when valid).
+
+    Taking a variant out of another builds it anew, so single fields are
+    better read from the wrapped text itself, by paths that begin with `VALUE`.
+    """
+    return F.try_variant_get(_col(wrapped), VALUE, "variant")
 
 
 def field(v: Column | str, path: str) -> Column:
@@ -110,7 +118,12 @@ def is_present(v: Column | str, path: str) -> Column:
 
 def size_or_zero(c: Column | str) -> Column:
     """Elements of an array or map; 0 for NULL in every SQL mode."""
-    return F.when(_col(c).isNull(), F.lit(0)).otherwise(F.size(_col(c))).cast("int")
+    return F.greatest(F.size(_col(c)), F.lit(0)).cast("int")
+
+
+def count_keys(v: Column | str, path: str) -> Column:
+    """Keys of the object at `path`, whose values are not read; 0 when it is not an object."""
+    return size_or_zero(F.try_variant_get(_col(v), path, "map<string,struct<>>"))
 
 
 def string_field(v: Column | str, path: str) -> Column:

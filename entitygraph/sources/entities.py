@@ -56,11 +56,11 @@ def classify_entity_lines(lines: DataFrame) -> DataFrame:
         "_frame",
         "_blank",
         valid.alias("_valid"),
-        F.when(valid & ~F.col("_frame") & ~F.col("_blank"), J.json_value("_w")).alias("entity"),
+        F.when(valid & ~F.col("_frame") & ~F.col("_blank"), F.col("_w")).alias("_w"),
     )
-    v = F.col("entity")
-    is_obj = J.is_object(v)
-    etype = J.string_field(v, "$.type")
+    v = F.col("_w")
+    is_obj = J.is_object(v, J.VALUE)
+    etype = J.string_field(v, f"{J.VALUE}.type")
     status = (
         F.when(F.col("_frame"), F.lit("frame"))
         .when(F.col("_blank"), F.lit("blank"))
@@ -76,11 +76,11 @@ def classify_entity_lines(lines: DataFrame) -> DataFrame:
         "dump_file",
         "line",
         status.alias("status"),
-        "entity",
-        J.string_field(v, "$.id").alias("id"),
+        J.json_value(v).alias("entity"),
+        J.string_field(v, f"{J.VALUE}.id").alias("id"),
         etype.alias("type"),
-        J.size_or_zero(J.as_map(v, "$.claims")).alias("n_claims"),
-        J.integer_field(v, "$.lastrevid").alias("lastrevid"),
+        J.count_keys(v, f"{J.VALUE}.claims").alias("n_claims"),
+        J.integer_field(v, f"{J.VALUE}.lastrevid").alias("lastrevid"),
     )
 
 

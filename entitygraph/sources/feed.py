@@ -31,26 +31,26 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """
     use_json_semantics(messages.sparkSession)
     staged = J.parse_once(messages, "msg_value", list(messages.columns)).select(
-        *messages.columns, J.json_valid("_w").alias("_valid"), J.json_value("_w").alias("_v")
+        *messages.columns, J.json_valid("_w").alias("_valid"), "_w"
     )
-    v = F.col("_v")
+    v = F.col("_w")
     status = (
         F.when(F.col("msg_value").isNull() & F.col("msg_key").isNotNull(), F.lit("delete"))
         .when(F.col("msg_value").isNull(), F.lit("empty"))
         .when(~F.col("_valid"), F.lit("broken"))
-        .when(~J.is_object(v), F.lit("not_object"))
+        .when(~J.is_object(v, J.VALUE), F.lit("not_object"))
         .otherwise(F.lit("revision"))
     )
     revision = status == "revision"
     return staged.select(
         *messages.columns,
         status.alias("status"),
-        F.when(revision, v).alias("entity"),
-        F.when(revision, J.string_field(v, "$.id"))
+        F.when(revision, J.json_value(v)).alias("entity"),
+        F.when(revision, J.string_field(v, f"{J.VALUE}.id"))
         .when(status == "delete", F.col("msg_key"))
         .alias("id"),
-        F.when(revision, J.string_field(v, "$.type")).alias("type"),
-        F.when(revision, J.integer_field(v, "$.lastrevid")).alias("lastrevid"),
+        F.when(revision, J.string_field(v, f"{J.VALUE}.type")).alias("type"),
+        F.when(revision, J.integer_field(v, f"{J.VALUE}.lastrevid")).alias("lastrevid"),
     )
 
 

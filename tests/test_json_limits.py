@@ -2,7 +2,7 @@
 
 import pytest
 
-from entitygraph.sources.entities import classify_entity_lines, scan_entity_dump
+from entitygraph.sources.entities import classify_entity_lines, read_entities, scan_entity_dump
 from entitygraph.sources.feed import parse_messages
 from entitygraph.sources.pages import classify_page_lines, scan_page_dump
 
@@ -49,3 +49,11 @@ def test_missing_lists_count_as_zero(spark, ansi):
         assert scan_entity_dump(rows).first()["n_claims"] == 0
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_reading_a_dump_rebuilds_each_record_once(spark):
+    lines = spark.createDataFrame([(1, "d", '{"id":"Q1","type":"item","claims":{"P1":[]}},')], "line_id long, dump_file string, line string")
+    read = read_entities(lines)
+    assert [(r.id, r.type, r.n_claims) for r in read.collect()] == [("Q1", "item", 1)]
+    plan = read._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("$[0], VariantType") == 1
