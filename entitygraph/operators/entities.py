@@ -86,6 +86,13 @@ def _text_or(v: Column, default: str) -> Column:
     return F.when(J.is_present(v, "$"), F.try_variant_get(v, "$", "string")).otherwise(F.lit(default))
 
 
+#: Of a statement, what a relationship is made of; a part that is not an object is NULL.
+LINK_STATEMENT = (
+    "struct<mainsnak: struct<property: variant, datavalue: struct<value: "
+    "struct<`entity-type`: variant, `numeric-id`: variant>>>>"
+)
+
+
 def _statements(entity: Column) -> Column:
     """All elements of every array value of an object `claims`."""
     claims = F.coalesce(J.as_map(entity, "$.claims"), J.empty_variant_map())
@@ -122,14 +129,15 @@ def statement_targets(entity: Column) -> Column:
     property comes from the snak, not from the claims key. No statement is
     de-duplicated.
     """
+    claims = F.try_variant_get(entity, "$.claims", f"map<string, array<{LINK_STATEMENT}>>")
+    statements = F.flatten(F.filter(F.map_values(claims), lambda s: s.isNotNull()))
+    value = lambda s: s["mainsnak"]["datavalue"]["value"]
+    links = F.filter(statements, lambda s: F.coalesce(J.string_field(value(s)["entity-type"], "$") == ITEM, F.lit(False)))
     return F.transform(
-        F.filter(_statements(entity), lambda s: _has_datavalue(s) & _names_item(s)),
+        links,
         lambda s: F.struct(
-            F.concat(
-                F.lit("Q"),
-                _text_or(J.field(s, '$.mainsnak.datavalue.value["numeric-id"]'), NO_TARGET_NUMBER),
-            ).alias("dest"),
-            _snak_property(s).alias("property"),
+            F.concat(F.lit("Q"), _text_or(value(s)["numeric-id"], NO_TARGET_NUMBER)).alias("dest"),
+            _text_or(s["mainsnak"]["property"], NO_PROPERTY).alias("property"),
         ),
     )
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from entitygraph.operators.entities import extract_relationships
 from entitygraph.sources.entities import classify_entity_lines, read_entities, scan_entity_dump
 from entitygraph.sources.feed import parse_messages
 from entitygraph.sources.pages import classify_page_lines, scan_page_dump
@@ -57,3 +58,14 @@ def test_reading_a_dump_rebuilds_each_record_once(spark):
     assert [(r.id, r.type, r.n_claims) for r in read.collect()] == [("Q1", "item", 1)]
     plan = read._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("$[0], VariantType") == 1
+
+
+def test_odd_statements_give_no_relationships(spark):
+    value = '{"entity-type":"item","numeric-id":%s}'
+    snak = '{"mainsnak":{"property":"P1","datavalue":{"value":%s}}}'
+    odd = ["5", "null", "[]", '{"mainsnak":[]}', '{"mainsnak":{"datavalue":7}}', snak % '"Q7"', snak % '{"entity-type":["item"]}']
+    statements = ",".join([*odd, snak % (value % 7), snak % (value % "null"), snak % (value % '"8"')])
+    entity = '{"type":"item","claims":{"P1":[%s],"P2":{"a":1},"P3":null}}' % statements
+    lines = spark.createDataFrame([(1, "d", entity), (2, "d", '{"type":"item","claims":[1]}')], "line_id long, dump_file string, line string")
+    found = sorted(map(tuple, extract_relationships(read_entities(lines)).collect()))
+    assert found == [("00", "Q0", "P1"), ("00", "Q7", "P1"), ("00", "Q8", "P1")]
