@@ -49,18 +49,18 @@ def classify_page_lines(lines: DataFrame) -> DataFrame:
         "line",
         F.col("line").rlike(r"^[ \t\r\n]*\z").alias("_blank"),
         J.json_valid("_w").alias("_valid"),
-        J.json_value("_w").alias("_v"),
+        "_w",
     )
-    v = F.col("_v")
-    is_obj = J.is_object(v)
-    wid_f = J.field(v, "$.wid")
+    v = F.col("_w")
+    is_obj = J.is_object(v, J.VALUE)
+    wid_f = J.field(v, f"{J.VALUE}.wid")
     wid_missing = wid_f.isNull() | F.is_variant_null(wid_f)
     wid_kind = F.schema_of_variant(wid_f)
     wid_value = (
         F.when(wid_kind == J.INTEGER_KIND, F.try_variant_get(wid_f, "$", "bigint"))
         .when(wid_kind == "STRING", J.text_to_bigint(F.try_variant_get(wid_f, "$", "string")))
     )
-    title_f = J.field(v, "$.title")
+    title_f = J.field(v, f"{J.VALUE}.title")
     title_missing = title_f.isNull() | F.is_variant_null(title_f)
     title_kind = F.schema_of_variant(title_f)
     title_value = (
@@ -68,8 +68,8 @@ def classify_page_lines(lines: DataFrame) -> DataFrame:
         .when(_is_number_kind(title_kind), F.try_variant_get(title_f, "$", "string"))
         .otherwise(F.to_json(title_f))
     )
-    links_f = J.field(v, "$.links")
-    links_arr = J.as_array(v, "$.links")
+    links_f = J.field(v, f"{J.VALUE}.links")
+    links_arr = J.as_array(v, f"{J.VALUE}.links")
     staged = base.select(
         "line_id",
         "dump_file",
@@ -83,7 +83,7 @@ def classify_page_lines(lines: DataFrame) -> DataFrame:
         title_value.alias("_title_value"),
         links_f.isNotNull().alias("_links_present"),
         links_arr.alias("links"),
-        J.string_field(v, "$.redirect").alias("_redirect"),
+        J.string_field(v, f"{J.VALUE}.redirect").alias("_redirect"),
     )
     obj = F.col("_obj")
     status = (

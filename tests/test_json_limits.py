@@ -5,7 +5,7 @@ import pytest
 from entitygraph.operators.entities import extract_relationships
 from entitygraph.sources.entities import classify_entity_lines, read_entities, scan_entity_dump
 from entitygraph.sources.feed import parse_messages
-from entitygraph.sources.pages import classify_page_lines, scan_page_dump
+from entitygraph.sources.pages import classify_page_lines, read_pages, scan_page_dump
 
 # Lines made up for the test.
 LONG = '{"type":"item","id":"Q1","wid":1,"title":"a","text":"' + "a" * 21_000_000 + '"}'
@@ -60,6 +60,13 @@ def test_reading_a_dump_rebuilds_each_record_once(spark):
     assert plan.count("$[0], VariantType") == 1
 
 
+def test_reading_pages_rebuilds_no_record(spark):
+    lines = spark.createDataFrame([(1, "d", '{"wid":"7","title":"a","links":[{"id":"b"}]}')], "line_id long, dump_file string, line string")
+    read = read_pages(lines)
+    assert [(r.wid, r.title, r.targets) for r in read.collect()] == [(7, "a", ["b"])]
+    assert "$[0], VariantType" not in read._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_odd_statements_give_no_relationships(spark):
     value = '{"entity-type":"item","numeric-id":%s}'
     snak = '{"mainsnak":{"property":"P1","datavalue":{"value":%s}}}'
