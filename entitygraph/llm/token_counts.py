@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from entitygraph.llm.pieces import SPACED_WORDS, PieceTable, slices, sole_model, sum_by_text
+from entitygraph.llm.pieces import SPACED_WORDS, PieceTable, byte_characters, slices, sole_model, sum_by_text
 
 #: The split pattern of byte-level BPE vocabularies of this family.
 PRE_TOKENS = regex.compile(
@@ -27,13 +27,6 @@ PRE_TOKENS = regex.compile(
 NO_RANK = np.iinfo(np.int64).max
 
 
-def byte_characters() -> list[str]:
-    """The printable character that stands for each byte in byte-level vocabularies."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = iter(range(256, 512))
-    return [chr(b if b in printable else next(others)) for b in range(256)]
-
-
 def special_strings(spec: dict) -> list[str]:
     """The strings of a tokenizer file's added tokens, which must each lie within one piece of text."""
     strings = [token["content"] for token in spec.get("added_tokens", [])]

@@ -12,6 +12,7 @@ the order of the document ids, and so do the blocks in a shard.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -21,9 +22,16 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from entitygraph.llm.pieces import PieceTable, slices, sole_model
+from entitygraph.llm.pieces import PieceTable, byte_characters, gather, slices, sole_model
 
+LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+#: Pieces of a line end, a word and punctuation, each of which byte-level pre-tokenizers leave whole.
+#: Only letters of Latin, Greek, Cyrillic and their neighbours: of later scripts, libraries with other
+#: versions of Unicode know different ones. Apostrophes are left out, since they open short forms.
+PLAIN_WORD = re.compile(f" ?[{LETTERS}]+")
+PLAIN_PIECE = re.compile(rf"(\n)?( ?[{LETTERS}]+)?( ?[!-&(-/:-@\[-`{{-~]+)?")
 GROUP = 64
 #: Ids after which a block is closed; a longer document still lies in one block.
 BLOCK_IDS = 1 << 20
@@ -68,18 +76,69 @@ def unpack(packed: bytes, width: int, start: int, stop: int) -> np.ndarray:
 
 
 class PieceEncoder:
-    """Encodes texts with a tokenizer of the tokenizers library, each distinct piece once."""
+    """Encodes texts with a tokenizer of the tokenizers library, each distinct piece once.
+
+    Plain pieces go straight to the tokenizer's model if all that comes before it
+    is to split them and to spell their bytes; that takes a third of the time.
+    """
 
     def __init__(self, tokenizer_json: bytes) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
         self.width = bit_width(self.tokenizer.get_vocab_size())
+        self.model = self.tokenizer.model if self.only_splits_and_spells() else None
+        self.characters = np.array([ord(c) for c in byte_characters()], "<u4")
         self.table = PieceTable(self.encode_pieces)
 
+    def only_splits_and_spells(self) -> bool:
+        """Whether the parts of plain pieces reach the model whole, as characters that stand for their bytes."""
+        split, added = self.tokenizer.pre_tokenizer, self.tokenizer.get_added_tokens_decoder().values()
+        return (
+            self.tokenizer.normalizer is None
+            and isinstance(split, ByteLevel)
+            and split.use_regex
+            and not split.add_prefix_space
+            and not any(PLAIN_PIECE.fullmatch(token.content.strip()) for token in added)
+        )
+
+    def spell(self, parts: list[str]) -> list[str]:
+        """The parts with a printable character for each byte."""
+        # A byte that UTF-8 never has stands between the parts.
+        joined = np.frombuffer(b"\xff".join(map(str.encode, parts)), np.uint8)
+        return self.characters[joined].tobytes().decode("utf-32-le").split(chr(self.characters[0xFF]))
+
     def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        return lengths, np.fromiter((i for ids in encoded for i in ids), np.int32, int(lengths.sum()))
+        """How many ids each piece has, and the ids of all in a row."""
+        parts: list[str] = []
+        others: list[str] = []
+        # Where each piece's parts end in ``parts``; -1 for the others.
+        ends = []
+        for piece in pieces:
+            if self.model and PLAIN_WORD.fullmatch(piece):
+                parts.append(piece)
+                ends.append(len(parts))
+            elif self.model and (match := PLAIN_PIECE.fullmatch(piece)):
+                parts.extend(filter(None, match.groups()))
+                ends.append(len(parts))
+            else:
+                others.append(piece)
+                ends.append(-1)
+        ids: list[int] = []
+        sizes = [0]
+        for part in self.spell(parts) if parts else []:
+            for token in self.model.tokenize(part):
+                ids.append(token.id)
+            sizes.append(len(ids))
+        rows = np.array(ends, np.int64)
+        plain = rows >= 0
+        offsets = [0, *np.array(sizes)[rows[plain]]]
+        for encoding in self.tokenizer.encode_batch_fast(others, add_special_tokens=False):
+            ids.extend(encoding.ids)
+            offsets.append(len(ids))
+        # The others come last so far.
+        rows[plain], rows[~plain] = np.arange(plain.sum()), np.arange(plain.sum(), len(rows))
+        values, lengths = gather(np.array(offsets), np.array(ids, np.int32), rows)
+        return lengths, values
 
     def encode(self, texts: list[str], end_id: int) -> Iterator[np.ndarray]:
         """The ids of each text, followed by the end id."""

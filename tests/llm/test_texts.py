@@ -46,6 +46,28 @@ def test_token_counts_and_files(spark, docs, tokenizers_dir):
     assert zlib.crc32(rows[0]["ids"]) == zlib.crc32(np.array(wanted[0] + [2], "<u4").tobytes())
 
 
+def test_plain_pieces_go_straight_to_the_model(tokenizers_dir):
+    with open(os.path.join(tokenizers_dir, "byte_bpe_50k.json"), "rb") as file:
+        encoder = token_files.PieceEncoder(file.read())
+    library, asked = encoder.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, pieces, **options):
+            asked.extend(pieces)
+            return library.encode_batch_fast(pieces, **options)
+
+    encoder.tokenizer = Watched()
+    letters = [f" a{chr(c)}b" for c in range(0x530) if chr(c).isalpha()]
+    others = [" a1", " x\u00b2", " don't", "  two", "\n\nx", "<|endoftext|>", " \u0915\u0916", " "]
+    plain = ["word", " word", "\n \u00c8ment\u00e9$$$", "\n", "\nEnd.", " wow!!", " (&", "", *letters]
+    pieces = [*others[:4], *plain, *others[4:], "."]
+    lengths, ids = encoder.encode_pieces(pieces)
+    want = [e.ids for e in library.encode_batch(pieces, add_special_tokens=False)]
+    assert lengths.tolist() == list(map(len, want))
+    assert ids.tolist() == [i for piece in want for i in piece]
+    assert asked == others
+
+
 @pytest.mark.parametrize("width", [1, 5, 16, 17, 31])
 def test_bit_packing_reads_any_stretch(width):
     ids = np.random.default_rng(width).integers(0, 2**width, 1000)
