@@ -8,12 +8,12 @@ with the best mean over its words.
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ MAX_GRAM = 5
 #: Letters only, in lower case.
 WORDS = regex.compile(r"\p{L}+")
 #: The model of a corpus without labels.
-NOTHING_LEARNED = json.dumps({"languages": [], "words": {}, "grams": {}}).encode()
+NOTHING_LEARNED = b""
 #: Added to the rarest term's negative log frequency for terms that a language lacks.
 PENALTY = 1.0
 
@@ -70,38 +70,51 @@ def train(
         .agg(F.sum("n").alias("n"))
     )
     languages = sorted(sizes)
-    return json.dumps(
-        {
-            "languages": languages,
-            "words": frequent_terms(counts, languages, max_words),
-            "grams": frequent_terms(gram_counts, languages, max_grams),
-        }
-    ).encode()
+    sink = pa.BufferOutputStream()
+    for terms in (frequent_terms(counts, languages, max_words), frequent_terms(gram_counts, languages, max_grams)):
+        with pa.ipc.new_stream(sink, terms.schema) as stream:
+            stream.write_table(terms)
+    return sink.getvalue().to_pybytes()
 
 
-def frequent_terms(counts: DataFrame, languages: list[str], most: int) -> dict[str, list[float]]:
-    """Each term's negative log share per language, for the terms with the highest share in any."""
+def frequent_terms(counts: DataFrame, languages: list[str], most: int) -> pa.Table:
+    """Each term's negative log share, a column per language, for the terms with the highest share in any.
+
+    The terms stay in Arrow's columns all the way, which take a fraction of the memory of rows.
+    """
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     # One row per language.
     shares = counts.join(F.broadcast(totals), "lang")
     share = F.col("n") / F.col("total")
-    by_language = [F.coalesce(F.max(F.when(F.col("lang") == name, share)), F.lit(0.0)) for name in languages]
-    terms = shares.groupBy("term").agg(F.max(share).alias("best"), F.array(*by_language).alias("shares"))
-    rows = terms.orderBy(F.desc("best"), "term").limit(most).collect()
-    if not rows:
-        return {}
-    floor = PENALTY - math.log10(min(s for row in rows for s in row["shares"] if s))
-    return {row["term"]: [round(-math.log10(s), 4) if s else round(floor, 4) for s in row["shares"]] for row in rows}
+    by_language = [
+        F.coalesce(F.max(F.when(F.col("lang") == name, share)), F.lit(0.0)).alias(f"share_{i}")
+        for i, name in enumerate(languages)
+    ]
+    terms = shares.groupBy("term").agg(F.max(share).alias("best"), *by_language)
+    found = terms.orderBy(F.desc("best"), "term").limit(most).drop("best").toArrow()
+    columns = [column.to_numpy() for column in found.columns[1:]]
+    least = min((column[column > 0].min() for column in columns if column.any()), default=1.0)
+    floor = PENALTY - math.log10(least)
+    scores = [np.round(-np.log10(column, where=column > 0, out=np.full(len(column), -floor)), 4) for column in columns]
+    return pa.table([found.column(0), *map(pa.array, scores)], names=["term", *languages])
+
+
+def scores_by_term(terms: pa.Table) -> dict[str, np.ndarray]:
+    return dict(zip(terms.column(0).to_pylist(), np.column_stack([c.to_numpy() for c in terms.columns[1:]])))
 
 
 class Classifier:
     """Scores texts by a trained model; the results of distinct words are kept."""
 
     def __init__(self, model: bytes) -> None:
-        content = json.loads(model)
-        self.languages = content["languages"]
-        self.words = {term: np.array(scores) for term, scores in content["words"].items()}
-        self.grams = {term: np.array(scores) for term, scores in content["grams"].items()}
+        self.languages: list[str] = []
+        self.words: dict[str, np.ndarray] = {}
+        self.grams: dict[str, np.ndarray] = {}
+        if model != NOTHING_LEARNED:
+            source = pa.BufferReader(model)
+            words, grams = (pa.ipc.open_stream(source).read_all() for _ in range(2))
+            self.languages = words.column_names[1:]
+            self.words, self.grams = scores_by_term(words), scores_by_term(grams)
         self.table = PieceTable(self.score_words, WORDS.findall)
 
     def score_words(self, words: list[str]) -> np.ndarray:

@@ -51,6 +51,22 @@ def test_languages_of_many_copies_are_learned(spark):
     assert model == once
 
 
+def test_terms_of_a_model_are_not_fetched_as_rows(spark, monkeypatch):
+    rows = [("x", f"{a}{b} word") for a in "abcdefgh" for b in "ijklmnop"] + [("y", "other words")]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    fetched, collect = [], type(docs).collect
+
+    def watched(frame):
+        fetched.append(collect(frame))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(docs), "collect", watched)
+    model = languages.Classifier(languages.train(docs, F.col("text"), F.col("lang")))
+    assert max(map(len, fetched)) <= 2
+    assert len(model.words) == 64 + 3 and model.languages == ["x", "y"]
+    assert model.predict(["ai word", "other"])[0] == ["x", "y"]
+
+
 def test_near_duplicates_match_brute_force(spark):
     draw = random.Random(7)
     base = [" ".join(f"w{draw.randrange(500)}" for _ in range(80)) for _ in range(12)]
