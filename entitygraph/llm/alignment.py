@@ -190,7 +190,7 @@ def align_documents(docs: DataFrame, doc_id: Column, text: Column, tokenizer_pat
         names = ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"]
         for batch in batches:
             row = 0
-            for texts in slices(batch.column(1).to_pylist()):
+            for texts in slices(batch.column(1)):
                 columns = [batch.column(0).slice(row, len(texts)), *table.align_texts(texts)]
                 yield pa.RecordBatch.from_arrays(columns, names)
                 row += len(texts)

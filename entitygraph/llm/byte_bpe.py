@@ -128,15 +128,12 @@ def encode(text: Column, ranks_path: str, check: bool = False) -> Column:
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = sole_model(ByteBpe, content)
         for batch in batches:
-            parts = []
-            for part in slices(batch.to_pylist()):
-                parts.append(own.encode_texts(part))
+            for part in slices(batch):
+                ids, lengths = own.encode_texts(part)
                 if check:
-                    check_decoded(content, part, *parts[-1])
-            ids = np.concatenate([ids for ids, _ in parts] or [np.zeros(0, np.int32)])
-            lengths = np.concatenate([lengths for _, lengths in parts] or [np.zeros(0, np.int64)])
-            offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
+                    check_decoded(content, part, ids, lengths)
+                offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+                yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
 
     return encode_batches(text)
 
@@ -153,7 +150,7 @@ def encode_and_decode(docs: DataFrame, doc_id: Column, text: Column, ranks_path:
         own = sole_model(ByteBpe, content)
         for batch in batches:
             row = 0
-            for part in slices(batch.column(1).to_pylist()):
+            for part in slices(batch.column(1)):
                 ids, lengths = own.encode_texts(part)
                 offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
                 columns = [

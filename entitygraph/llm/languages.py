@@ -12,7 +12,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
@@ -152,13 +151,12 @@ def identify(text: Column, model: bytes) -> Column:
     equally well, the first by name is given.
     """
 
-    @F.pandas_udf("lang string, score double")
-    def identify_batches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang string, score double")
+    def identify_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = sole_model(Classifier, model)
         for batch in batches:
-            parts = [own.predict(part) for part in slices(batch.tolist())]
-            names = [name for names, _ in parts for name in names]
-            scores = np.concatenate([scores for _, scores in parts] or [np.zeros(0)])
-            yield pd.DataFrame({"lang": names, "score": scores})
+            for part in slices(batch):
+                names, scores = own.predict(part)
+                yield pa.StructArray.from_arrays([pa.array(names), pa.array(scores)], ["lang", "score"])
 
     return identify_batches(text)

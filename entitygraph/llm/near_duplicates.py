@@ -38,11 +38,10 @@ PAIRS = 256
 @F.arrow_udf(ArrayType(LongType()))
 def bands(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
-        parts = [band_keys(part) for part in slices(batch.to_pylist())]
-        flat = [pa.array(part.reshape(-1)) for part in parts]
-        width = parts[0].shape[1] if parts else 1
-        offsets = pa.array(range(0, len(batch) * width + 1, width), pa.int32())
-        yield pa.ListArray.from_arrays(offsets, pa.concat_arrays(flat) if flat else pa.array([], pa.int64()))
+        for part in slices(batch):
+            keys = band_keys(part)
+            offsets = pa.array(range(0, keys.size + 1, keys.shape[1]), pa.int32())
+            yield pa.ListArray.from_arrays(offsets, pa.array(keys.reshape(-1)))
 
 
 @F.arrow_udf(DoubleType())

@@ -41,7 +41,7 @@ def encode_documents(docs: DataFrame, doc_id: Column, text: Column, tokenizer_pa
         encoder, shard, place = sole_model(PieceEncoder, tokenizer_json), TaskContext.get().partitionId(), 0
         for batch in batches:
             row = 0
-            for texts in slices(batch.column(1).to_pylist()):
+            for texts in slices(batch.column(1)):
                 ids = [part.astype("<u4") for part in encoder.encode(texts, end_id)]
                 places = [place, *accumulate(map(len, ids), initial=place)][1:]
                 yield pa.RecordBatch.from_arrays(

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 
 #: Pieces that any pre-tokenizer of this family handles separately: each opens with its white space
 #: and ends before white space, or, after letters and digits only, before a full stop or comma.
@@ -36,16 +36,6 @@ def byte_characters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
-@lru_cache(maxsize=1)
-def sole_model(build: Callable[..., Any], *files: bytes) -> Any:
-    """``build(*files)``, kept until the process asks for another model.
-
-    Python workers are reused from stage to stage, so a model that stayed
-    would add to the memory of every later stage.
-    """
-    return build(*files)
-
-
 class Numbering(dict):
     """Numbers pieces in the order of their first appearance and lists the new ones."""
 
@@ -114,6 +104,27 @@ class PieceTable:
         return gather(self.offsets, self.results, numbers)
 
 
+#: The model of this process, by what it was built from.
+models: dict[tuple[Any, ...], Any] = {}
+
+
+def sole_model(build: Callable[..., Any], *files: bytes) -> Any:
+    """``build(*files)``, kept until the process asks for another model.
+
+    Python workers are reused from stage to stage, so a model that stayed
+    would add to the memory of every later stage. It goes before the next one
+    is built.
+    """
+    key = (build, *files)
+    if key not in models:
+        models.clear()
+        if PieceTable.current is not None:
+            PieceTable.current.clear()
+            PieceTable.current = None
+        models[key] = build(*files)
+    return models[key]
+
+
 def gather(offsets: np.ndarray, values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Concatenates ``values[offsets[r]:offsets[r + 1]]`` for every r in rows; also their lengths."""
     lengths = offsets[rows + 1] - offsets[rows]
@@ -133,11 +144,15 @@ def sum_by_text(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return sums
 
 
-def slices(texts: list[str | None]) -> Iterator[list[str]]:
-    """The texts in order (null as empty), in lists of about SLICE_CHARS characters."""
+def slices(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in order (null as empty), in lists of about SLICE_CHARS characters.
+
+    A column of long texts takes far more memory as Python strings, so only
+    those of one list exist at a time.
+    """
     part, size = [], 0
-    for text in texts:
-        text = text or ""
+    for value in texts:
+        text = value.as_py() or ""
         part.append(text)
         size += len(text)
         if size >= SLICE_CHARS:

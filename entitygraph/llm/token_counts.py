@@ -12,7 +12,7 @@ import json
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -137,11 +137,11 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
     with open(tokenizer_path, "rb") as file:
         tokenizer_json = file.read()
 
-    @F.pandas_udf("long")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("long")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = sole_model(RankMerger, tokenizer_json)
         for batch in batches:
-            counts = [own.count_texts(part) for part in slices(batch.tolist())]
-            yield pd.Series(np.concatenate(counts) if counts else np.zeros(0, np.int64))
+            for part in slices(batch):
+                yield pa.array(own.count_texts(part))
 
     return count(text)

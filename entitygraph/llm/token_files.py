@@ -178,7 +178,7 @@ def write_token_files(
 
         for batch in batches:
             ids = iter(batch.column(0).to_pylist())
-            for texts in slices(batch.column(1).to_pylist()):
+            for texts in slices(batch.column(1)):
                 for encoded in encoder.encode(texts, end_id):
                     doc_ids.append(next(ids))
                     parts.append(encoded)

@@ -1,18 +1,22 @@
 """Token counts, token files, byte-level BPE, fingerprints and mixing on texts made up for the tests."""
 
 import base64
+import gc
 import os
+import tracemalloc
+import weakref
 import zlib
 from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from entitygraph.llm import byte_bpe, fingerprints, mixing, neighbours, token_files
+from entitygraph.llm import byte_bpe, fingerprints, mixing, neighbours, pieces, token_files
 from entitygraph.llm.token_counts import token_count
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -99,6 +103,32 @@ def test_arrays_are_decoded_in_parts(spark, docs, tokenizers_dir, monkeypatch):
     assert all(row["bytes"] == (None if row["ids"] is None else b"".join(content[i] for i in row["ids"])) for row in found)
 
 
+def test_texts_of_a_column_become_strings_a_slice_at_a_time():
+    column = pa.array([None, *(str(i % 10) * 100_000 for i in range(200))])
+    tracemalloc.start()
+    sizes = [sum(map(len, part)) for part in pieces.slices(column)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sizes == [pieces.SLICE_CHARS] * 20
+    assert peak < 4 * pieces.SLICE_CHARS
+
+
+def test_a_model_goes_before_the_next_one_is_built():
+    class Model:
+        def __init__(self):
+            self.table = pieces.PieceTable(lambda words: np.array(list(map(len, words))))
+            self.table.number(["a few words"])
+
+    first = weakref.ref(pieces.sole_model(Model))
+    assert pieces.sole_model(Model) is first()
+
+    def build(content):
+        gc.collect()
+        return first() is None
+
+    assert pieces.sole_model(build, b"")
+
+
 def test_fingerprints_estimate_similarity(spark):
     words = [f"w{i}" for i in range(60)]
     rows = [(0, " ".join(words * 2)), (1, " ".join(words * 2)), (2, " ".join(words[:30] * 2)), (3, "other"), (4, None), (5, "")]
